@@ -31,7 +31,7 @@ def hms_to_seconds(text: Column, allow_no_seconds: bool = False) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """The date of a ``YYYY-MM-DD`` string if that day exists, else null."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def start_timestamp(date_col: Column | str = "class_date", time_col: Column | str = "time_s") -> Column:

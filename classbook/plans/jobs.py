@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classbook.operators import attendance
+from classbook.operators import attendance, availability, billing, identity, rosters, stats, timetable
+from classbook.plans import config
 from classbook.sources.tables import load_tables
 
 
@@ -34,3 +35,162 @@ def approx_daily_active_joiners(spark: SparkSession, tables_dir: str) -> DataFra
 
 def join_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attendance.join_delay_quantiles(load_tables(spark, tables_dir))
+
+
+def classes_scheduled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.classes_scheduled(load_tables(spark, tables_dir), config.as_of(spark))
+
+
+def classes_taken(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.classes_taken(load_tables(spark, tables_dir), config.as_of(spark))
+
+
+def teacher_pay_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.teacher_pay_terms(load_tables(spark, tables_dir))
+
+
+def user_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.user_stats(load_tables(spark, tables_dir), config.as_of(spark))
+
+
+# Billing
+
+def support_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.support_balance(load_tables(spark, tables_dir))
+
+
+def fee_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.fee_status(load_tables(spark, tables_dir), config.as_of(spark))
+
+
+def has_support_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.has_support_class(load_tables(spark, tables_dir))
+
+
+def has_support_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.has_support_account(load_tables(spark, tables_dir))
+
+
+def classroom_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.classroom_payer(load_tables(spark, tables_dir))
+
+
+def open_support_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.open_support_accounts(load_tables(spark, tables_dir))
+
+
+def open_fee_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.open_fee_accounts(load_tables(spark, tables_dir), config.as_of(spark))
+
+
+def unpaid_general_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.unpaid_general_students(load_tables(spark, tables_dir), config.as_of(spark))
+
+
+def debit_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.debit_credits(load_tables(spark, tables_dir))
+
+
+def top_up_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.top_up_credits(load_tables(spark, tables_dir))
+
+
+# Users, rosters and rooms
+
+def catalog_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.catalog_lookup(load_tables(spark, tables_dir))
+
+
+def username_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.username_availability(load_tables(spark, tables_dir))
+
+
+def account_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.account_profile(load_tables(spark, tables_dir), config.as_of(spark))
+
+
+def user_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.user_directory(load_tables(spark, tables_dir))
+
+
+def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.authorize_requests(load_tables(spark, tables_dir))
+
+
+def student_classrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rosters.student_classrooms(load_tables(spark, tables_dir))
+
+
+def manager_classrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rosters.manager_classrooms(load_tables(spark, tables_dir))
+
+
+def parent_classrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rosters.parent_classrooms(load_tables(spark, tables_dir))
+
+
+def student_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rosters.student_parent(load_tables(spark, tables_dir))
+
+
+def student_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rosters.student_roster(load_tables(spark, tables_dir))
+
+
+def teacher_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rosters.teacher_roster(load_tables(spark, tables_dir))
+
+
+def bookable_classrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rosters.bookable_classrooms(load_tables(spark, tables_dir))
+
+
+# Timetable and sessions
+
+def timetable_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timetable.timetable_view(load_tables(spark, tables_dir))
+
+
+def slots_due(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timetable.slots_due(load_tables(spark, tables_dir), config.conf_date(spark, "classbook.termStart"),
+                               config.conf_date(spark, "classbook.termEnd"))
+
+
+def materialize_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timetable.materialize_sessions(load_tables(spark, tables_dir),
+                                          config.conf_date(spark, "classbook.sessionDate"))
+
+
+def catch_up_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timetable.catch_up_sessions(load_tables(spark, tables_dir), config.conf_date(spark, "classbook.catchUpFrom"),
+                                       config.conf_date(spark, "classbook.catchUpTo"))
+
+
+def backfill_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timetable.backfill_sessions(load_tables(spark, tables_dir))
+
+
+def day_agenda(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timetable.day_agenda(load_tables(spark, tables_dir), config.as_of(spark))
+
+
+def session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timetable.session_log(load_tables(spark, tables_dir))
+
+
+# Teacher availability
+
+def teacher_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return availability.teacher_hours(load_tables(spark, tables_dir))
+
+
+def free_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return availability.free_slots(load_tables(spark, tables_dir))
+
+
+def subject_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return availability.subject_teachers(load_tables(spark, tables_dir))
+
+
+def subject_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return availability.subject_availability(load_tables(spark, tables_dir))

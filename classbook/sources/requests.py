@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 from classbook.functions.jsonfields import is_object, object_size, parse_body
 
-USER_ROUTES = ("/user/insert/parent", "/user/insert/manager", "/user/insert/admin",
-               "/user/insert/student/support", "/user/insert/student/general", "/user/insert/teacher")
+PARENT_SIGNUP = "/user/insert/parent"
+MANAGER_SIGNUP = "/user/insert/manager"
+ADMIN_SIGNUP = "/user/insert/admin"
+SUPPORT_STUDENT = "/user/insert/student/support"
+GENERAL_STUDENT = "/user/insert/student/general"
+TEACHER_SIGNUP = "/user/insert/teacher"
+ACCOUNT_SIGNUPS = (PARENT_SIGNUP, MANAGER_SIGNUP, ADMIN_SIGNUP)
+USER_ROUTES = (*ACCOUNT_SIGNUPS, SUPPORT_STUDENT, GENERAL_STUDENT, TEACHER_SIGNUP)
+USER_PREFIX = "/user/insert/"
 BOOKING_WEEKLY = "/portal/insert/class/timetable"
 BOOKING_DATED = "/portal/insert/class/timetable/support"
 BACKFILL = "/portal/insert/class/history"
