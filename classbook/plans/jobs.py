@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classbook.operators import attendance, availability, billing, identity, rosters, stats, timetable
+from pyspark.sql import functions as F
+
+from classbook.operators import (attendance, availability, billing, booking, identity, integrity, joins, onboarding,
+                                 rosters, stats, timetable)
 from classbook.plans import config
+from classbook.sources.requests import request_records
 from classbook.sources.tables import load_tables
 
 
@@ -194,3 +198,97 @@ def subject_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return availability.subject_availability(load_tables(spark, tables_dir))
+
+
+# Requests, onboarding and bookings
+
+def parse_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_records(load_tables(spark, tables_dir).api_requests)
+
+
+def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return onboarding.validate_users(load_tables(spark, tables_dir))
+
+
+def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return onboarding.register_users(load_tables(spark, tables_dir))
+
+
+def onboard_support_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return onboarding.onboard_support_students(load_tables(spark, tables_dir))
+
+
+def onboard_general_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return onboarding.onboard_general_students(load_tables(spark, tables_dir))
+
+
+def onboard_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return onboarding.onboard_teachers(load_tables(spark, tables_dir))
+
+
+def create_classrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return onboarding.create_classrooms(load_tables(spark, tables_dir))
+
+
+def assign_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return onboarding.assign_managers(load_tables(spark, tables_dir))
+
+
+def unpivot_working_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return onboarding.unpivot_working_hours(load_tables(spark, tables_dir))
+
+
+def validate_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return booking.validate_bookings(load_tables(spark, tables_dir))
+
+
+def book_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return booking.book_classes(load_tables(spark, tables_dir))
+
+
+def admit_joins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.admit_joins(load_tables(spark, tables_dir))
+
+
+def cancel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.cancel_sessions(load_tables(spark, tables_dir))
+
+
+# Integrity
+
+def check_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_roles(load_tables(spark, tables_dir))
+
+
+def check_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_capacity(load_tables(spark, tables_dir))
+
+
+def classroom_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.classroom_occupancy(load_tables(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_unique(load_tables(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(load_tables(spark, tables_dir))
+
+
+def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_domains(load_tables(spark, tables_dir))
+
+
+def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.integrity_audit(load_tables(spark, tables_dir))
+
+
+def load_school_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.load_school_tables(load_tables(spark, tables_dir))
+
+
+def delete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean-up of deactivated accounts: try to delete every user whose ``active`` flag is false."""
+    t = load_tables(spark, tables_dir)
+    return integrity.delete_users(t, t.users.filter(~F.col("active")).select("user_id"))
