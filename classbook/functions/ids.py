@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ID_BUCKETS = 256
+from classbook.functions.ranking import split_rank
 
 
 def next_id(existing: DataFrame, id_col: str) -> int:
@@ -14,26 +14,15 @@ def next_id(existing: DataFrame, id_col: str) -> int:
     return 1 if current is None else int(current) + 1
 
 
-def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int, buckets: int = ID_BUCKETS) -> DataFrame:
-    """Number the rows of ``df`` densely from ``start`` into ``id_col``.
+def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int) -> DataFrame:
+    """Number the rows of ``df`` from ``start`` in the order of ``order_cols`` into ``id_col``.
 
-    ``order_cols`` must identify a row. Rows are hashed into a fixed number of
-    buckets, ranked inside their bucket, and offset by the row counts of the
-    buckets before theirs. The offset table has at most ``buckets`` rows, so
-    broadcasting it is safe at any data size, and no step sorts all rows in
-    one task, which a global ``row_number()`` would.
+    ``order_cols`` must identify a row and the first must be an integer (a
+    request or slot id). The rank is computed in ranges of that first column,
+    each ranked in its own task and offset by the counts of the ranges before
+    it, so no task sorts all new rows; the result equals
+    ``start - 1 + row_number() OVER (ORDER BY order_cols)``.
     """
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
-    ranked = keyed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
-    offsets = (keyed.groupBy("_bucket").count()
-               .withColumn("_offset", F.coalesce(F.sum("count").over(
-                   Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .drop("count"))
-    return (ranked.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
-            .drop("_bucket", "_rank", "_offset"))
-
-
-def col_or(name: str | Column) -> Column:
-    return F.col(name) if isinstance(name, str) else name
+    keyed = df.withColumn("_all", F.lit(0))
+    ranked = split_rank(keyed, ["_all"], order_cols, "_n")
+    return ranked.withColumn(id_col, (F.lit(start) + F.col("_n") - 1).cast("bigint")).drop("_all", "_n")

@@ -31,10 +31,19 @@ def available() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
 
 
+def _read(name: str) -> str:
+    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
+        lines = [line for line in fh.read().splitlines() if not line.startswith("--")]
+    return "\n".join(lines)
+
+
 def reference_sql(name: str, overrides: dict[str, str] | None = None) -> str:
     """The SQL text of ``<name>.sql`` with its date parameters filled in as DATE literals."""
-    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        text = fh.read()
+    text = _read(name)
+    for other in available():
+        marker = "{{include:" + other + "}}"
+        if marker in text:
+            text = text.replace(marker, _read(other))
     values = {key: DEFAULTS[conf] for key, conf in PARAMS.items()}
     values.update(overrides or {})
     for key, value in values.items():
