@@ -8,15 +8,20 @@ runs until the caller writes or collects it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classbook.operators import (attendance, availability, billing, booking, identity, integrity, joins, onboarding,
                                  rosters, stats, timetable)
 from classbook.plans import config
 from classbook.sources.requests import request_records
+from classbook.session import scratch_path
 from classbook.sources.tables import load_tables
+from classbook.streaming import joins as stream_joins_ops
+from classbook.streaming import requests as stream_requests
+from classbook.streaming import sessions as stream_sessions_ops
 
 
 # Attendance and statistics
@@ -292,3 +297,34 @@ def delete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-up of deactivated accounts: try to delete every user whose ``active`` flag is false."""
     t = load_tables(spark, tables_dir)
     return integrity.delete_users(t, t.users.filter(~F.col("active")).select("user_id"))
+
+
+# Streams: each run consumes what the source holds now into a fresh folder under the checkpoint folder.
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def stream_request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _stream_folder(spark, "request-ingest")
+    stream_requests.ingest_requests(spark, tables_dir, out)
+    return stream_requests.ingested_requests(spark, out)
+
+
+def stream_joins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _stream_folder(spark, "join-stream")
+    stream_joins_ops.admit_join_stream(spark, tables_dir, out)
+    return stream_joins_ops.current_joins(spark, tables_dir, out)
+
+
+def stream_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _stream_folder(spark, "cancel-stream")
+    stream_joins_ops.record_cancellation_stream(spark, tables_dir, out)
+    return stream_joins_ops.current_cancellations(spark, out)
+
+
+def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _stream_folder(spark, "session-stream")
+    stream_sessions_ops.keep_sessions_current(spark, tables_dir, out, config.conf_date(spark, "classbook.streamFrom"),
+                                              config.conf_date(spark, "classbook.streamTo"))
+    return stream_sessions_ops.created_sessions(spark, out)

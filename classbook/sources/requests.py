@@ -7,12 +7,14 @@ anything else so that it reaches the Parquet scan as a pushed filter.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from classbook.functions.jsonfields import is_object, object_size, parse_body
+from classbook.functions.jsonfields import field_kind, is_object, json_id, json_string, object_size, parse_body
 
 PARENT_SIGNUP = "/user/insert/parent"
 MANAGER_SIGNUP = "/user/insert/manager"
@@ -58,3 +60,86 @@ def request_records(api_requests: DataFrame) -> DataFrame:
         "request_id", "route", "actor_id", "requested_at", "is_object",
         F.when(F.col("is_object"), object_size("body")).cast("int").alias("field_count"),
     )
+
+
+RECORD_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("route", T.StringType()),
+    T.StructField("actor_id", T.LongType()), T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("is_object", T.BooleanType()), T.StructField("field_count", T.IntegerType()),
+])
+
+_ACCOUNT = [("username", "string"), ("firstname", "string"), ("lastname", "string"), ("country", "string")]
+_BOOKING = [("classname", "string"), ("time", "string"), ("day", "id"), ("date", "string"), ("teacher", "id"),
+            ("classroom", "id"), ("active", "flag")]
+# Body fields of each route and how each is typed: text, an id (integer or digit string), a list of
+# texts, or a flag. Passwords are checked at sign-up and never written to a typed table.
+ROUTE_FIELDS = {
+    PARENT_SIGNUP: _ACCOUNT,
+    MANAGER_SIGNUP: _ACCOUNT,
+    ADMIN_SIGNUP: _ACCOUNT,
+    SUPPORT_STUDENT: _ACCOUNT + [("parentID", "id"), ("className", "string")],
+    GENERAL_STUDENT: _ACCOUNT + [("parentID", "id"), ("classroom", "id")],
+    TEACHER_SIGNUP: _ACCOUNT + [("subject", "strings")] + [(d, "strings") for d in (
+        "monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")],
+    CLASSROOM: [("classroomName", "string"), ("maxStudents", "id"), ("managerID", "id"), ("classtype", "string"),
+                ("parentID", "id")],
+    BOOKING_WEEKLY: _BOOKING,
+    BOOKING_DATED: _BOOKING,
+    BACKFILL: [("classID", "id"), ("classDate", "string"), ("classTime", "string")],
+    JOIN: [("sessionID", "id")],
+    CANCEL: [("sessionID", "id")],
+    TOPUP: [("Parentid", "id"), ("classesAdded", "id")],
+}
+
+
+def snake(name: str) -> str:
+    """``parentID`` -> ``parent_id``, ``classesAdded`` -> ``classes_added``."""
+    out = []
+    for i, ch in enumerate(name):
+        if ch.isupper() and i > 0 and not name[i - 1].isupper():
+            out.append("_")
+        out.append(ch.lower())
+    return "".join(out)
+
+
+def _typed(v, name: str, kind: str):
+    if kind == "string":
+        return json_string(v, name)
+    if kind == "id":
+        return json_id(v, name)
+    if kind == "strings":
+        return F.when(field_kind(v, name) == "ARRAY", F.try_variant_get(v, f"$.{name}", "array<string>"))
+    text = F.lower(json_string(v, name))
+    return F.coalesce(F.when(field_kind(v, name) == "BOOLEAN", F.try_variant_get(v, f"$.{name}", "boolean")),
+                      F.when(text.isin("true", "false"), text == "true"))
+
+
+def route_table(parsed: DataFrame, route: str) -> DataFrame:
+    """Typed rows of one route from ``parsed_requests`` output: the request columns plus the body's fields."""
+    v = F.col("v")
+    return (parsed.filter((F.col("route") == route) & F.col("is_object"))
+            .select("request_id", "actor_id", "requested_at",
+                    *[_typed(v, name, kind).alias(snake(name)) for name, kind in ROUTE_FIELDS[route]]))
+
+
+def quarantined_bodies(parsed: DataFrame) -> DataFrame:
+    """Requests whose body is not a JSON object, with the raw text."""
+    return parsed.filter(~F.col("is_object")).select("request_id", "route", "actor_id", "requested_at", "body")
+
+
+def route_folder(route: str) -> str:
+    return route.strip("/").replace("/", "_")
+
+
+def write_route_tables(raw: DataFrame, routes_dir: str, quarantine_dir: str, batch_id: int | None = None) -> None:
+    """Write one typed table per route and the quarantine. ``raw`` has the request log's columns.
+
+    With a ``batch_id`` each table gets a ``batch=<id>`` sub-folder, overwritten on replay.
+    """
+    parsed = parsed_requests(raw).cache()
+    suffix = [] if batch_id is None else [f"batch={batch_id}"]
+    for route in ROUTE_FIELDS:
+        route_table(parsed, route).write.mode("overwrite").parquet(
+            os.path.join(routes_dir, route_folder(route), *suffix))
+    quarantined_bodies(parsed).write.mode("overwrite").parquet(os.path.join(quarantine_dir, *suffix))
+    parsed.unpersist()
