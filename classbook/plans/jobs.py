@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from classbook.operators import (attendance, availability, billing, booking, identity, integrity, joins, onboarding,
                                  rosters, stats, timetable)
-from classbook.plans import config
+from classbook.plans import config, documents
 from classbook.sources.requests import request_records
 from classbook.session import scratch_path
 from classbook.sources.tables import load_tables
@@ -328,3 +328,17 @@ def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream_sessions_ops.keep_sessions_current(spark, tables_dir, out, config.conf_date(spark, "classbook.streamFrom"),
                                               config.conf_date(spark, "classbook.streamTo"))
     return stream_sessions_ops.created_sessions(spark, out)
+
+
+# Page documents
+
+def roster_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.roster_document(load_tables(spark, tables_dir))
+
+
+def booking_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.booking_options(load_tables(spark, tables_dir))
+
+
+def home_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.home_dashboard(load_tables(spark, tables_dir), config.as_of(spark))

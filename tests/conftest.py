@@ -79,3 +79,30 @@ def assert_same_rows(df, con, sql):
         extra = sorted(got_set - want_set, key=repr)[:5]
         missing = sorted(want_set - got_set, key=repr)[:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; extra {extra}; missing {missing}")
+
+
+def tiny_tables(spark, **rows):
+    """A Tables object over small in-memory frames; tables not given are empty with their declared schema."""
+    from classbook.sources.tables import Tables
+
+    frames = {}
+    for name, schema in SCHEMAS.items():
+        data = rows.get(name, [])
+        frames[name] = spark.createDataFrame(data, schema)
+    return Tables(spark, None, frames)
+
+
+def ts(text):
+    return dt.datetime.fromisoformat(text)
+
+
+def d(text):
+    return dt.date.fromisoformat(text)
+
+
+def user(uid, role, username=None, first="F", last="L", active=True, country="GB"):
+    return (uid, username or f"u{uid}", first, last, role, active, country)
+
+
+def request(rid, route, body, actor=1, at="2026-12-14 10:00:00"):
+    return (rid, route, actor, ts(at), body)
