@@ -63,3 +63,10 @@ def object_size(body: Column | str = "body") -> Column:
     """Number of top-level keys of a JSON object body."""
     body = F.col(body) if isinstance(body, str) else body
     return F.size(F.json_object_keys(body))
+
+
+def json_flag(v: Column, name: str) -> Column:
+    """The field as a boolean: a JSON true/false, or the strings "true"/"false" in any case; else null."""
+    text = F.lower(json_string(v, name))
+    return F.coalesce(F.when(field_kind(v, name) == "BOOLEAN", F.try_variant_get(v, f"$.{name}", "boolean")),
+                      F.when(text.isin("true", "false"), text == "true"))

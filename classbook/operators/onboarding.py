@@ -269,3 +269,69 @@ def assign_managers(t: Tables) -> DataFrame:
         return numbered.select("request_id", F.lit(None).cast("bigint").alias("manager_id"))
     slots = numbered.withColumn("m", F.pmod(F.col("i") - 1, F.lit(count)) + 1)
     return slots.join(ranked.select("m", "manager_id"), "m").select("request_id", "manager_id")
+
+
+def link_parents(t: Tables, links: DataFrame) -> DataFrame:
+    """Role-checked parent links: (request_id, parent_id, student_id) in, a verdict per request out.
+
+    Refused when the parent is not a PARENT user, the student not a STUDENT
+    user, or the pair is already linked (stored, or by an earlier request).
+    """
+    roles = t.users.select("user_id", "role")
+    stored = t.parent_links.select("parent_id", "student_id").distinct().withColumn("stored", F.lit(True))
+    df = (links.join(roles.select(F.col("user_id").alias("parent_id"), F.col("role").alias("parent_role")),
+                     "parent_id", "left")
+          .join(roles.select(F.col("user_id").alias("student_id"), F.col("role").alias("student_role")),
+                "student_id", "left")
+          .join(stored, ["parent_id", "student_id"], "left"))
+    pre = first_reason(("bad_parent", F.coalesce(F.col("parent_role") != "PARENT", F.lit(True))),
+                       ("bad_student", F.coalesce(F.col("student_role") != "STUDENT", F.lit(True))))
+    df = df.withColumn("pre", pre)
+    firsts = (df.filter(F.col("pre").isNull()).groupBy("parent_id", "student_id")
+              .agg(F.min("request_id").alias("first_claim")))
+    df = df.join(firsts, ["parent_id", "student_id"], "left")
+    reason = F.coalesce(F.col("pre"), F.when(F.col("stored") | (F.col("request_id") != F.col("first_claim")),
+                                             F.lit("exists")))
+    return df.select("request_id", "parent_id", "student_id", reason.isNull().alias("accepted"),
+                     reason.alias("reason"))
+
+
+def enroll_students(t: Tables, requests: DataFrame) -> DataFrame:
+    """Seat students in request order until each room is full: (request_id, classroom_id, student_id) in.
+
+    Refused: an unknown room, a member who is not a STUDENT user, a pair
+    already enrolled (stored or requested earlier), then a full room. Seats are
+    counted with a per-room rank computed in request-id ranges, so a popular
+    room does not rank all its requests in one task.
+    """
+    rooms = t.classrooms.select("classroom_id", "max_students", F.lit(True).alias("room_ok"))
+    students = t.users.filter(F.col("role") == "STUDENT").select(F.col("user_id").alias("student_id"),
+                                                                 F.lit(True).alias("student_ok"))
+    stored = t.enrollments.select("classroom_id", "student_id").distinct().withColumn("stored", F.lit(True))
+    seated = t.enrollments.groupBy("classroom_id").agg(F.count("*").alias("seated"))
+    df = (requests.join(rooms, "classroom_id", "left").join(students, "student_id", "left")
+          .join(stored, ["classroom_id", "student_id"], "left"))
+    df = df.withColumn("pre", first_reason(("unknown_classroom", F.col("room_ok").isNull()),
+                                           ("bad_student", F.col("student_ok").isNull())))
+    firsts = (df.filter(F.col("pre").isNull()).groupBy("classroom_id", "student_id")
+              .agg(F.min("request_id").alias("first_claim")))
+    df = (df.join(firsts, ["classroom_id", "student_id"], "left")
+          .withColumn("pre", F.coalesce(F.col("pre"), F.when(F.col("stored") | (F.col("request_id")
+                                                                                 != F.col("first_claim")),
+                                                             F.lit("exists")))))
+    ranked = split_rank(df.filter(F.col("pre").isNull()).select("request_id", "classroom_id"), ["classroom_id"],
+                        "request_id", "seat_rank")
+    df = df.join(ranked.select("request_id", "seat_rank"), "request_id", "left").join(seated, "classroom_id", "left")
+    full = F.coalesce(F.col("seated"), F.lit(0)) + F.col("seat_rank") - 1 >= F.col("max_students")
+    reason = F.coalesce(F.col("pre"), F.when(full, F.lit("room_full")))
+    return df.select("request_id", "classroom_id", "student_id", reason.isNull().alias("accepted"),
+                     reason.alias("reason"))
+
+
+def assign_subjects(t: Tables) -> DataFrame:
+    """teacher_subjects rows of accepted teacher sign-ups: distinct upper-cased subjects under one manager."""
+    decided = onboard_teachers(t).filter("accepted").select("request_id")
+    reqs = R.parsed_requests(t.api_requests, [R.TEACHER_SIGNUP]).join(decided, "request_id", "left_semi")
+    subjects = reqs.select("request_id", F.explode(F.array_distinct(F.transform(
+        _subjects(F.col("v")), lambda e: F.upper(F.try_variant_get(e, "$", "string"))))).alias("subject"))
+    return subjects.join(assign_managers(t), "request_id", "left").select("request_id", "subject", "manager_id")

@@ -19,12 +19,18 @@ DEFAULT_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "classbook") -> SparkSession:
     """A session with the settings the jobs expect. On a cluster, pass the cluster's master."""
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        # In local mode the driver JVM is the only executor; on a cluster the submitter sizes it.
+        builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     return builder.getOrCreate()
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from classbook.functions.jsonfields import field_kind, is_object, json_id, json_string, object_size, parse_body
+from classbook.functions.jsonfields import (field_kind, is_object, json_flag, json_id, json_string, object_size,
+                                            parse_body)
 
 PARENT_SIGNUP = "/user/insert/parent"
 MANAGER_SIGNUP = "/user/insert/manager"
@@ -109,9 +110,7 @@ def _typed(v, name: str, kind: str):
         return json_id(v, name)
     if kind == "strings":
         return F.when(field_kind(v, name) == "ARRAY", F.try_variant_get(v, f"$.{name}", "array<string>"))
-    text = F.lower(json_string(v, name))
-    return F.coalesce(F.when(field_kind(v, name) == "BOOLEAN", F.try_variant_get(v, f"$.{name}", "boolean")),
-                      F.when(text.isin("true", "false"), text == "true"))
+    return json_flag(v, name)
 
 
 def route_table(parsed: DataFrame, route: str) -> DataFrame:
