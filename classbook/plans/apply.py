@@ -342,3 +342,21 @@ def apply_request_tables(spark: SparkSession, tables_dir: str, out_dir: str) ->
     t = load_tables(spark, tables_dir)
     R.write_route_tables(t.api_requests, os.path.join(out_dir, "routes"), os.path.join(out_dir, "quarantine"))
     return R.request_records(t.api_requests)
+
+
+def student_signups(t: Tables) -> tuple[Tables, DataFrame]:
+    """Accepted one-to-one and group student sign-ups as new STUDENT users, numbered in request order.
+
+    Returns the tables with those users added and (request_id, student_id, parent_id, classroom_id), where
+    classroom_id is the requested group room (null for one-to-one students, whose room is created with them).
+    """
+    support = onboarding.onboard_support_students(t).filter("accepted").select("request_id", "parent_id")
+    general = onboarding.onboard_general_students(t).filter("accepted").select("request_id", "classroom_id")
+    parsed = R.parsed_requests(t.api_requests, [R.SUPPORT_STUDENT, R.GENERAL_STUDENT]).select(
+        "request_id", json_id(F.col("v"), "parentID").alias("parent_id"))
+    accepted = (support.select("request_id").unionByName(general.select("request_id"))
+                .join(parsed, "request_id").join(general, "request_id", "left"))
+    decided = accepted.select("request_id", F.lit(True).alias("accepted"))
+    users = _signup_users(t, decided, "STUDENT")
+    rows = accepted.join(users.select("request_id", F.col("user_id").alias("student_id")), "request_id")
+    return t.with_frames(users=_append(t.users, _cast_like(users, "users"))), rows

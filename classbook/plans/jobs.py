@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from classbook.operators import (attendance, availability, billing, booking, identity, integrity, joins, onboarding,
                                  rosters, stats, timetable)
-from classbook.plans import config, documents
+from classbook.plans import apply, config, documents
 from classbook.sources.requests import request_records
 from classbook.session import scratch_path
 from classbook.sources.tables import load_tables
@@ -342,3 +342,24 @@ def booking_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def home_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.home_dashboard(load_tables(spark, tables_dir), config.as_of(spark))
+
+
+def link_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parent links requested by the accepted student sign-ups, checked for roles and repeats."""
+    t, rows = apply.student_signups(load_tables(spark, tables_dir))
+    return onboarding.link_parents(t, rows.select("request_id", "parent_id", "student_id"))
+
+
+def enroll_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group-room seats requested by the accepted group student sign-ups, in request order within capacity."""
+    t, rows = apply.student_signups(load_tables(spark, tables_dir))
+    return onboarding.enroll_students(t, rows.filter(F.col("classroom_id").isNotNull())
+                                      .select("request_id", "classroom_id", "student_id"))
+
+
+def assign_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return onboarding.assign_subjects(load_tables(spark, tables_dir))
+
+
+def availability_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.availability_tree(load_tables(spark, tables_dir))
