@@ -41,10 +41,6 @@ def start_timestamp(date_col: Column | str = "class_date", time_col: Column | st
     return F.timestamp_add("SECOND", time_col, date_col.cast("timestamp_ntz"))
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    return F.timestamp_diff("SECOND", earlier, later)
-
-
 def calendar(spark: SparkSession, from_date: dt.date, to_date: dt.date) -> DataFrame:
     """One row per date in ``[from_date, to_date]`` with its Monday-0 weekday.
 

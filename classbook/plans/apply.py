@@ -25,6 +25,9 @@ from classbook.sources import requests as R
 from classbook.sources.tables import SCHEMAS, SCHOOL_TABLES, Tables, load_tables, table_path
 
 SUPPORT_ROOM_CAPACITY = 1
+# The dated fact tables are written partitioned by date, so jobs that filter on a day or a date range
+# (the agenda, the counting period, the daily session job) read only the matching folders.
+PARTITION_COLUMNS = {"class_sessions": "class_date", "class_joins": "class_date", "cancellations": "class_date"}
 
 
 def _check_target(tables_dir: str, out_dir: str) -> None:
@@ -33,10 +36,13 @@ def _check_target(tables_dir: str, out_dir: str) -> None:
 
 
 def write_tables(out_dir: str, frames: dict[str, DataFrame]) -> None:
-    """Write each frame as ``<name>.parquet`` under ``out_dir`` with its declared column order."""
+    """Write each frame as ``<name>.parquet`` under ``out_dir`` with its declared columns and types."""
     for name, df in frames.items():
-        columns = SCHEMAS[name].fieldNames() if name in SCHEMAS else df.columns
-        df.select(*columns).write.mode("overwrite").parquet(table_path(out_dir, name))
+        typed = _cast_like(df, name) if name in SCHEMAS else df
+        writer = typed.write.mode("overwrite")
+        if name in PARTITION_COLUMNS:
+            writer = writer.partitionBy(PARTITION_COLUMNS[name])
+        writer.parquet(table_path(out_dir, name))
 
 
 def _append(existing: DataFrame, rows: DataFrame) -> DataFrame:

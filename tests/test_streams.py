@@ -84,3 +84,17 @@ def test_session_ticks_restart_without_duplicates(spark):
     assert got.select("session_id").distinct().count() == got.count()
     batch = catch_up_sessions(load_tables(spark, base), first, last).drop("session_id")
     assert {tuple(r) for r in got.drop("session_id").collect()} == {tuple(r) for r in batch.collect()}
+
+
+def test_appended_joins_are_new_pairs_with_roles(spark, staged):
+    base, parts = staged
+    out = tempfile.mkdtemp(prefix="classbook-out-")
+    _arrive(base, parts, [k for k in range(4) if not os.path.exists(
+        os.path.join(table_path(base, "api_requests"), f"part-{k}.parquet"))])
+    stream_joins.admit_join_stream(spark, base, out)
+    rows = stream_joins.appended_joins(spark, base, out)
+    t = load_tables(spark, base)
+    assert rows.join(t.class_joins, ["session_id", "user_id"], "left_semi").count() == 0
+    assert rows.filter(F.col("role").isNull()).count() == 0
+    assert rows.count() == stream_joins.current_joins(spark, base, out).join(
+        t.class_joins, ["session_id", "user_id"], "left_anti").count()
