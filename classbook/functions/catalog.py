@@ -17,9 +17,13 @@ COUNTRIES = ("US", "IN", "GB", "CA", "AU", "IE", "NZ", "PK", "SG", "MY", "BB", "
 
 
 def catalog_frame(spark: SparkSession, values: tuple[str, ...], value_col: str, index_col: str) -> DataFrame:
-    """A (value, index) frame of a fixed catalog; its size is the catalog's, so it is safe to broadcast."""
-    rows = [(value, index) for index, value in enumerate(values)]
-    return F.broadcast(spark.createDataFrame(rows, f"{value_col} string, {index_col} int"))
+    """A (value, index) frame of a fixed catalog; its size is the catalog's, so it is safe to broadcast.
+
+    The rows are literals expanded JVM-side, so no Python worker is started to produce them.
+    """
+    rows = F.array(*[F.struct(F.lit(value).alias(value_col), F.lit(index).alias(index_col))
+                     for index, value in enumerate(values)])
+    return F.broadcast(spark.range(1).select(F.inline(rows)))
 
 
 def subjects_frame(spark: SparkSession) -> DataFrame:
