@@ -21,8 +21,16 @@ def parse_body(body: Column | str = "body") -> Column:
 
 
 def json_kind(v: Column) -> Column:
-    """JSON type of a parsed value: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID (null)."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+    """JSON type of a parsed value: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID (null).
+
+    Containers and decimals carry their element types or precision in the
+    schema text, so only those are matched by prefix; no regex runs per row.
+    """
+    schema = F.schema_of_variant(v)
+    return (F.when(schema.startswith("OBJECT"), F.lit("OBJECT"))
+            .when(schema.startswith("ARRAY"), F.lit("ARRAY"))
+            .when(schema.startswith("DECIMAL"), F.lit("DECIMAL"))
+            .otherwise(schema))
 
 
 def is_object(v: Column) -> Column:

@@ -93,6 +93,9 @@ ROUTE_FIELDS = {
 }
 
 
+ROUTE_PARTITION = "route_name"
+
+
 def snake(name: str) -> str:
     """``parentID`` -> ``parent_id``, ``classesAdded`` -> ``classes_added``."""
     out = []
@@ -113,12 +116,32 @@ def _typed(v, name: str, kind: str):
     return json_flag(v, name)
 
 
-def route_table(parsed: DataFrame, route: str) -> DataFrame:
-    """Typed rows of one route from ``parsed_requests`` output: the request columns plus the body's fields."""
+def _all_fields() -> list[tuple[str, str]]:
+    """Every (field, kind) named by any route, once, in first-seen order."""
+    seen: dict[str, str] = {}
+    for fields in ROUTE_FIELDS.values():
+        for name, kind in fields:
+            seen.setdefault(name, kind)
+    return list(seen.items())
+
+
+def typed_requests(parsed: DataFrame) -> DataFrame:
+    """All object-bodied requests with every route's fields typed; a field is null on routes that lack it."""
     v = F.col("v")
-    return (parsed.filter((F.col("route") == route) & F.col("is_object"))
-            .select("request_id", "actor_id", "requested_at",
-                    *[_typed(v, name, kind).alias(snake(name)) for name, kind in ROUTE_FIELDS[route]]))
+    columns = []
+    for name, kind in _all_fields():
+        routes = [route for route, fields in ROUTE_FIELDS.items() if (name, kind) in fields]
+        columns.append(F.when(F.col("route").isin(routes), _typed(v, name, kind)).alias(snake(name)))
+    return (parsed.filter(F.col("route").isin(list(ROUTE_FIELDS)) & F.col("is_object"))
+            .select("request_id", "actor_id", "requested_at", *columns,
+                    F.col("route").alias(ROUTE_PARTITION)))
+
+
+def route_table(spark, routes_dir: str, route: str) -> DataFrame:
+    """The typed table of one route, read from its partition with only the route's own fields."""
+    fields = [snake(name) for name, _ in ROUTE_FIELDS[route]]
+    table = spark.read.parquet(routes_dir).filter(F.col(ROUTE_PARTITION) == route_folder(route))
+    return table.select("request_id", "actor_id", "requested_at", *fields)
 
 
 def quarantined_bodies(parsed: DataFrame) -> DataFrame:
@@ -131,14 +154,16 @@ def route_folder(route: str) -> str:
 
 
 def write_route_tables(raw: DataFrame, routes_dir: str, quarantine_dir: str, batch_id: int | None = None) -> None:
-    """Write one typed table per route and the quarantine. ``raw`` has the request log's columns.
+    """Write the typed requests, one partition per route, and the quarantine. ``raw`` has the log's columns.
 
-    With a ``batch_id`` each table gets a ``batch=<id>`` sub-folder, overwritten on replay.
+    All routes are written by one job over one scan: the table carries the
+    union of the routes' fields and is partitioned by route, and
+    ``route_table`` reads one route's partition with only its fields. With a
+    ``batch_id`` each output gets a ``batch=<id>`` sub-folder, overwritten on replay.
     """
-    parsed = parsed_requests(raw).cache()
+    parsed = parsed_requests(raw)
     suffix = [] if batch_id is None else [f"batch={batch_id}"]
-    for route in ROUTE_FIELDS:
-        route_table(parsed, route).write.mode("overwrite").parquet(
-            os.path.join(routes_dir, route_folder(route), *suffix))
+    typed = typed_requests(parsed).withColumn(ROUTE_PARTITION, F.regexp_replace(
+        F.regexp_replace(F.col(ROUTE_PARTITION), "^/+|/+$", ""), "/", "_"))
+    typed.write.mode("overwrite").partitionBy(ROUTE_PARTITION).parquet(os.path.join(routes_dir, *suffix))
     quarantined_bodies(parsed).write.mode("overwrite").parquet(os.path.join(quarantine_dir, *suffix))
-    parsed.unpersist()

@@ -60,7 +60,8 @@ def log_schema(schema: T.StructType) -> T.StructType:
 def init_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create the log folder with an empty marker batch (-1) so it can be read before the first batch lands."""
     marker = os.path.join(path, f"{BATCH_COL}=-1")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(marker)
+    empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    empty.write.mode("overwrite").parquet(marker)
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:

@@ -98,3 +98,17 @@ def test_appended_joins_are_new_pairs_with_roles(spark, staged):
     assert rows.filter(F.col("role").isNull()).count() == 0
     assert rows.count() == stream_joins.current_joins(spark, base, out).join(
         t.class_joins, ["session_id", "user_id"], "left_anti").count()
+
+
+def test_route_tables_hold_each_routes_fields(spark):
+    from classbook.sources import requests as R
+
+    out = tempfile.mkdtemp(prefix="classbook-routes-")
+    t = load_tables(spark, sf_dir("sf0.01"))
+    R.write_route_tables(t.api_requests, os.path.join(out, "routes"), os.path.join(out, "quarantine"))
+    records = request_records(t.api_requests)
+    for route in R.ROUTE_FIELDS:
+        table = R.route_table(spark, os.path.join(out, "routes"), route)
+        assert table.columns[3:] == [R.snake(n) for n, _ in R.ROUTE_FIELDS[route]]
+        assert table.count() == records.filter((F.col("route") == route) & F.col("is_object")).count()
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == records.filter("NOT is_object").count()
