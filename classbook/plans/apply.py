@@ -176,9 +176,9 @@ def apply_support_accounts(spark: SparkSession, tables_dir: str, out_dir: str, n
     _check_target(tables_dir, out_dir)
     t = load_tables(spark, tables_dir)
     decided = billing.open_support_accounts(t).cache()
-    stamp = now or dt.datetime.combine(config.as_of(spark), dt.time())
+    stamp = F.lit(now).cast("timestamp_ntz") if now else F.lit(config.as_of(spark)).cast("timestamp_ntz")
     rows = decided.filter("opened").select(F.lit("SUPPORT_CREDITS").alias("kind"), F.col("parent_id").alias("holder_id"),
-                                           "credits", F.lit(stamp).cast("timestamp_ntz").alias("updated_at"))
+                                           "credits", stamp.alias("updated_at"))
     write_tables(out_dir, {"billing_accounts": _append(t.billing_accounts, _new_accounts(t, rows, ["holder_id"]))})
     return decided
 
@@ -191,7 +191,7 @@ def apply_fee_accounts(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     decided = billing.open_fee_accounts(t, as_of).cache()
     rows = decided.select(F.lit("GENERAL_FEE").alias("kind"), F.col("parent_id").alias("holder_id"), "student_id",
                           "paid_till", "amount",
-                          F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz").alias("updated_at"))
+                          F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))
     write_tables(out_dir, {"billing_accounts": _append(
         t.billing_accounts, _new_accounts(t, rows, ["holder_id", "student_id"]))})
     return decided
@@ -223,7 +223,7 @@ def apply_onboarding(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
     """
     _check_target(tables_dir, out_dir)
     t = load_tables(spark, tables_dir)
-    stamp = F.lit(dt.datetime.combine(config.as_of(spark), dt.time())).cast("timestamp_ntz")
+    stamp = F.lit(config.as_of(spark)).cast("timestamp_ntz")
     decisions: dict[str, DataFrame] = {}
 
     checkpoint_dir(spark)

@@ -49,7 +49,7 @@ def calendar_ticks(spark: SparkSession, start: dt.date, every_minutes: int = 10,
              .option("startTimestamp", 0)
              .option("advanceMillisPerBatch", 1000)
              .load())
-    origin = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    origin = F.lit(start).cast("timestamp_ntz")
     return ticks.select(F.timestamp_add("MINUTE", F.col("value") * every_minutes, origin).alias("tick_at"))
 
 
