@@ -36,7 +36,7 @@ def in_join_window(requested_at, start) -> F.Column:
             & (minute <= F.timestamp_add("MINUTE", F.lit(LATE_MINUTES), start)))
 
 
-def judge_joins(reqs: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
+def decide_joins(reqs: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Join requests with their first failing rule: malformed, unknown_session, outside_window, unknown_user."""
     starts = sessions.select("session_id", start_timestamp("class_date", "time_s").alias("start"),
                              F.lit(True).alias("session_ok"))
@@ -53,12 +53,12 @@ def judge_joins(reqs: DataFrame, sessions: DataFrame, users: DataFrame) -> DataF
 
 def admit_joins(t: Tables) -> DataFrame:
     """Per join request: admitted or the first failing rule, and the pair's recorded join time."""
-    judged = judge_joins(session_requests(t.api_requests, R.JOIN), t.class_sessions, t.users)
+    decided = decide_joins(session_requests(t.api_requests, R.JOIN), t.class_sessions, t.users)
     ok = F.col("reason").isNull()
-    firsts = (judged.filter(ok).groupBy("session_id", "user_id")
+    firsts = (decided.filter(ok).groupBy("session_id", "user_id")
               .agg(F.min("requested_at").alias("first_request")))
     stored = t.class_joins.groupBy("session_id", "user_id").agg(F.min("joined_at").alias("stored_at"))
-    return (judged.join(firsts, ["session_id", "user_id"], "left").join(stored, ["session_id", "user_id"], "left")
+    return (decided.join(firsts, ["session_id", "user_id"], "left").join(stored, ["session_id", "user_id"], "left")
             .select("request_id", "session_id", "user_id", ok.alias("accepted"), "reason",
                     F.when(ok, F.coalesce("stored_at", "first_request")).alias("joined_at")))
 
@@ -74,7 +74,7 @@ def new_join_rows(t: Tables, decisions: DataFrame) -> DataFrame:
                     F.lit(None).cast("int").alias("score"), "role", "joined_at"))
 
 
-def judge_cancellations(reqs: DataFrame, sessions: DataFrame, users: DataFrame, stored: DataFrame) -> DataFrame:
+def decide_cancellations(reqs: DataFrame, sessions: DataFrame, users: DataFrame, stored: DataFrame) -> DataFrame:
     """Cancel requests in request order: malformed, unknown_session, unknown_user, then repeat."""
     known_sessions = sessions.select("session_id", F.lit(True).alias("session_ok"))
     known = users.select("user_id", F.lit(True).alias("user_ok"))
@@ -94,17 +94,17 @@ def judge_cancellations(reqs: DataFrame, sessions: DataFrame, users: DataFrame,
 
 def cancel_sessions(t: Tables) -> DataFrame:
     """Per cancel request: recorded, or refused with the first failing rule (a repeat is refused)."""
-    judged = judge_cancellations(session_requests(t.api_requests, R.CANCEL), t.class_sessions, t.users,
+    decided = decide_cancellations(session_requests(t.api_requests, R.CANCEL), t.class_sessions, t.users,
                                  t.cancellations)
-    return judged.select("request_id", "session_id", "user_id", F.col("reason").isNull().alias("accepted"),
+    return decided.select("request_id", "session_id", "user_id", F.col("reason").isNull().alias("accepted"),
                          "reason")
 
 
 def new_cancellation_rows(t: Tables) -> DataFrame:
     """cancellations rows to append for the accepted requests, stamped with the request time."""
-    judged = judge_cancellations(session_requests(t.api_requests, R.CANCEL), t.class_sessions, t.users,
+    decided = decide_cancellations(session_requests(t.api_requests, R.CANCEL), t.class_sessions, t.users,
                                  t.cancellations)
     sessions = t.class_sessions.select("session_id", "slot_id", "class_date", "time_s")
-    return (judged.filter(F.col("reason").isNull()).join(sessions, "session_id")
+    return (decided.filter(F.col("reason").isNull()).join(sessions, "session_id")
             .select("session_id", "user_id", "slot_id", "class_date", "time_s",
                     F.col("requested_at").alias("cancelled_at")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from classbook.operators.joins import judge_joins, session_requests
+from classbook.operators.joins import decide_joins, session_requests
 from classbook.sources import requests as R
 from classbook.sources.tables import load_tables
 from classbook.streaming.common import init_log, read_log, run_available, table_stream, write_batch
@@ -37,8 +37,8 @@ def admit_join_stream(spark: SparkSession, tables_dir: str, out_dir: str, max_fi
     init_log(spark, log, LOG_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_joins(session_requests(batch, R.JOIN), t.class_sessions, t.users)
-        write_batch(judged.filter(F.col("reason").isNull()).select(*LOG_SCHEMA.fieldNames()), log, batch_id)
+        decided = decide_joins(session_requests(batch, R.JOIN), t.class_sessions, t.users)
+        write_batch(decided.filter(F.col("reason").isNull()).select(*LOG_SCHEMA.fieldNames()), log, batch_id)
 
     run_available(_route_stream(spark, tables_dir, R.JOIN, max_files_per_trigger), handle,
                   os.path.join(out_dir, "_checkpoint"))
