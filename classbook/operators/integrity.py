@@ -135,22 +135,22 @@ def check_capacity(t: Tables) -> DataFrame:
     return classroom_occupancy(t).filter("over_capacity").select("classroom_id", "max_students", "enrolled")
 
 
-def _key_text(col: str, lowered: bool) -> Column:
-    text = F.col(col).cast("string")
-    return F.lower(text) if lowered else text
-
-
 def check_unique(t: Tables) -> DataFrame:
-    """(table_name, key_name, key_value, rows) for declared unique keys held by two or more rows."""
+    """(table_name, key_name, key_value, rows) for declared unique keys held by two or more rows.
+
+    Rows are grouped on the key columns themselves (lower-cased where compared
+    so); the key text is built only for the few values that repeat, so the
+    shuffle of the large tables carries compact typed keys, not strings.
+    """
     found = []
     for table, cols, lowered, cond in UNIQUE_KEYS:
         df = t[table] if cond is None else t[table].filter(cond)
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        value = F.concat_ws("|", *[_key_text(c, c in lowered) for c in cols])
-        found.append(df.filter(complete).groupBy(value.alias("key_value")).agg(F.count("*").alias("rows"))
-                     .filter(F.col("rows") > 1)
-                     .select(F.lit(table).alias("table_name"), F.lit("|".join(cols)).alias("key_name"),
-                             "key_value", "rows"))
+        keys = [(F.lower(c) if c in lowered else F.col(c)).alias(c) for c in cols]
+        repeated = (df.filter(complete).groupBy(*keys).agg(F.count("*").alias("rows")).filter(F.col("rows") > 1))
+        found.append(repeated.select(F.lit(table).alias("table_name"), F.lit("|".join(cols)).alias("key_name"),
+                                     F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key_value"),
+                                     "rows"))
     return _union(found)
 
 

@@ -29,6 +29,21 @@ def _route_stream(spark: SparkSession, tables_dir: str, route: str, max_files_pe
     return table_stream(spark, tables_dir, "api_requests", max_files_per_trigger).filter(F.col("route") == route)
 
 
+def sessions_near(sessions: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Sessions that any request of a micro-batch could be inside the join window of.
+
+    A request at time r can only join a session starting between r - 50 min
+    and r + 10 min, so its date lies within a day of r's date. Filtering on
+    that date span lets a date-partitioned session table be read in part;
+    only the two boundary dates reach the driver.
+    """
+    span = reqs.agg(F.min("requested_at").alias("lo"), F.max("requested_at").alias("hi")).first()
+    if span["lo"] is None:
+        return sessions.limit(0)
+    return sessions.filter(F.col("class_date").between(F.date_sub(F.lit(span["lo"].date()), 1),
+                                                       F.date_add(F.lit(span["hi"].date()), 1)))
+
+
 def admit_join_stream(spark: SparkSession, tables_dir: str, out_dir: str, max_files_per_trigger: int | None = None
                       ) -> None:
     """Admit the join requests present in the log now; rerunning continues where the checkpoint left off."""
@@ -37,7 +52,8 @@ def admit_join_stream(spark: SparkSession, tables_dir: str, out_dir: str, max_fi
     init_log(spark, log, LOG_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decided = decide_joins(session_requests(batch, R.JOIN), t.class_sessions, t.users)
+        reqs = session_requests(batch, R.JOIN)
+        decided = decide_joins(reqs, sessions_near(t.class_sessions, reqs), t.users)
         write_batch(decided.filter(F.col("reason").isNull()).select(*LOG_SCHEMA.fieldNames()), log, batch_id)
 
     run_available(_route_stream(spark, tables_dir, R.JOIN, max_files_per_trigger), handle,
