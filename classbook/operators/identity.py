@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbook.functions.catalog import countries_frame
-from classbook.functions.jsonfields import json_string
+from classbook.functions.jsonfields import json_id, json_string
 from classbook.operators.billing import support_families
 from classbook.operators.rosters import full_name
 from classbook.sources import requests as R
@@ -18,7 +18,6 @@ from classbook.sources.tables import Tables
 EDGE_SPACE = r"^[ \t\n\r\f]+|[ \t\n\r\f]+$"
 
 ANYONE = "anyone"
-KNOWN_USER = "known user"
 # Roles allowed on each route, as the service's routes enforce them. Every other
 # /portal/ route is open to any known user; anything else is denied.
 ROUTE_POLICY = {
@@ -33,6 +32,24 @@ ROUTE_POLICY = {
 }
 
 
+# The stricter permission matrix the service also defines (unused by its routes), available as an
+# alternative policy: roles per route, plus PARENT for one-to-one (SUPPORT) rooms only on the routes
+# listed in SUPPORT_ONLY_PARENT. Join and cancel are open to every role.
+MATRIX_POLICY = {
+    R.PARENT_SIGNUP: ("ADMIN",),
+    R.SUPPORT_STUDENT: ("ADMIN", "PARENT"),
+    R.GENERAL_STUDENT: ("ADMIN", "PARENT"),
+    R.CLASSROOM: ("ADMIN",),
+    R.TEACHER_SIGNUP: ("ADMIN",),
+    R.MANAGER_SIGNUP: ("ADMIN",),
+    R.ADMIN_SIGNUP: ("ADMIN",),
+    R.BOOKING_WEEKLY: ("ADMIN", "MANAGER"),
+    R.BOOKING_DATED: ("ADMIN", "MANAGER"),
+    R.TOPUP: ("ADMIN",),
+}
+SUPPORT_ONLY_PARENT = (R.CLASSROOM, R.BOOKING_WEEKLY, R.BOOKING_DATED)
+
+
 def catalog_lookup(t: Tables) -> DataFrame:
     """Each user's stored country with its catalog index (0-11), null when the catalog lacks it."""
     code = F.upper(F.regexp_replace(F.col("country"), EDGE_SPACE, ""))
@@ -81,23 +98,50 @@ def user_directory(t: Tables) -> DataFrame:
                     F.coalesce("role", F.lit("")).alias("role")))
 
 
-def route_allowed(route: F.Column, role: F.Column) -> F.Column:
-    """Whether a request on ``route`` by a user of ``role`` (null for unknown) passes the route policy."""
+def route_allowed(route: F.Column, role: F.Column, policy: dict = ROUTE_POLICY,
+                  support_room: F.Column | None = None) -> F.Column:
+    """Whether a request on ``route`` by a user of ``role`` (null for unknown) passes ``policy``.
+
+    With ``support_room`` (true when the request concerns a one-to-one room),
+    a PARENT also passes on the routes in ``SUPPORT_ONLY_PARENT``.
+    """
     rule = F.lit(False)
-    for path, allowed in reversed(list(ROUTE_POLICY.items())):
+    for path, allowed in reversed(list(policy.items())):
         verdict = F.lit(True) if allowed == ANYONE else F.coalesce(role.isin(list(allowed)), F.lit(False))
+        if support_room is not None and path in SUPPORT_ONLY_PARENT:
+            verdict = verdict | (F.coalesce(role == "PARENT", F.lit(False)) & F.coalesce(support_room, F.lit(False)))
         rule = F.when(route == path, verdict).otherwise(rule)
     portal_default = F.when(route.startswith("/portal/"), role.isNotNull()).otherwise(F.lit(False))
     exact = F.lit(False)
-    for path in ROUTE_POLICY:
+    for path in policy:
         exact = exact | (route == path)
     return F.when(exact, rule).otherwise(portal_default)
 
 
-def authorize_requests(t: Tables) -> DataFrame:
-    """Each logged request marked allowed or denied under the routes' role policy."""
-    reqs = R.distinct_requests(t.api_requests).select("request_id", "route", "actor_id")
+def authorize_requests(t: Tables, policy: str = "routes") -> DataFrame:
+    """Each logged request marked allowed or denied.
+
+    ``policy="routes"`` applies the roles the service's routes enforce;
+    ``policy="matrix"`` applies the stricter permission matrix, where a parent
+    may create a classroom or book a class only for a one-to-one room (the
+    classroom type named in the body, or the type of the room being booked).
+    """
     roles = t.users.select(F.col("user_id").alias("actor_id"), F.col("role").alias("actor_role"))
-    return (reqs.join(roles, "actor_id", "left")
-            .select("request_id", "route", "actor_role",
-                    route_allowed(F.col("route"), F.col("actor_role")).alias("allowed")))
+    if policy == "routes":
+        reqs = R.distinct_requests(t.api_requests).select("request_id", "route", "actor_id")
+        return (reqs.join(roles, "actor_id", "left")
+                .select("request_id", "route", "actor_role",
+                        route_allowed(F.col("route"), F.col("actor_role")).alias("allowed")))
+    if policy != "matrix":
+        raise ValueError(f"unknown policy {policy!r}")
+    reqs = R.parsed_requests(t.api_requests)
+    v = F.col("v")
+    rooms = t.classrooms.select(F.col("classroom_id").alias("booked_room"),
+                                (F.col("class_type") == "SUPPORT").alias("booked_support"))
+    df = (reqs.select("request_id", "route", "actor_id",
+                      (F.upper(json_string(v, "classtype")) == "SUPPORT").alias("new_support"),
+                      json_id(v, "classroom").alias("booked_room"))
+          .join(rooms, "booked_room", "left").join(roles, "actor_id", "left"))
+    support = F.when(F.col("route") == R.CLASSROOM, F.col("new_support")).otherwise(F.col("booked_support"))
+    return df.select("request_id", "route", "actor_role",
+                     route_allowed(F.col("route"), F.col("actor_role"), MATRIX_POLICY, support).alias("allowed"))

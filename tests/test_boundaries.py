@@ -207,3 +207,22 @@ def test_date_and_time_parsing(spark):
                                "dt string, tm string")
     got = df.select(parse_iso_date(F.col("dt")), hms_to_seconds(F.col("tm"))).collect()
     assert [tuple(r) for r in got] == [(None, None), (dt.date(2024, 2, 29), 86399), (None, None)]
+
+
+def test_permission_matrix_limits_parents_to_one_to_one_rooms(spark):
+    from classbook.operators import identity
+
+    t = tiny_tables(
+        spark, users=[user(1, "ADMIN"), user(40, "PARENT"), user(2, "MANAGER")],
+        classrooms=[(21, "R1", 10, None, "GENERAL", None), (23, "One", 1, None, "SUPPORT", 40)],
+        api_requests=[request(1, R.CLASSROOM, '{"classtype": "support"}', actor=40),
+                      request(2, R.CLASSROOM, '{"classtype": "GENERAL"}', actor=40),
+                      request(3, R.BOOKING_DATED, '{"classroom": 23}', actor=40),
+                      request(4, R.BOOKING_WEEKLY, '{"classroom": "21"}', actor=40),
+                      request(5, R.BOOKING_WEEKLY, '{"classroom": 21}', actor=2),
+                      request(6, R.PARENT_SIGNUP, "{}", actor=None),
+                      request(7, R.JOIN, '{"sessionID": 1}', actor=40)])
+    matrix = dict(_rows(identity.authorize_requests(t, policy="matrix"), "request_id", "allowed"))
+    assert matrix == {1: True, 2: False, 3: True, 4: False, 5: True, 6: False, 7: True}
+    routes = dict(_rows(identity.authorize_requests(t), "request_id", "allowed"))
+    assert routes == {1: False, 2: False, 3: True, 4: True, 5: True, 6: True, 7: True}
