@@ -37,11 +37,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there; it is used as is. Only when it is unset
-    (a local session or a test) is a fresh private folder created and recorded.
+    A cluster names a shared folder there; it is used as is. Only a local
+    session (a test or a laptop) without one gets a fresh private folder; on a
+    cluster an unset value is an error, since a machine-local folder would not
+    survive the loss of that machine.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor and the driver can reach")
         current = tempfile.mkdtemp(prefix="classbook-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
