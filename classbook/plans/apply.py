@@ -45,6 +45,37 @@ def write_tables(out_dir: str, frames: dict[str, DataFrame]) -> None:
         writer.parquet(table_path(out_dir, name))
 
 
+# Declared column defaults, filled in when an appended row leaves the column out.
+COLUMN_DEFAULTS = {
+    ("users", "active"): True,
+    ("billing_accounts", "credits"): None,
+    ("classrooms", "max_students"): 1,
+    ("timetable", "active"): True,
+}
+# A SUPPORT_CREDITS account opens with two credits; a TEACHER_RATE row without a pay date was never paid.
+KIND_DEFAULTS = {("SUPPORT_CREDITS", "credits"): 2, ("TEACHER_RATE", "last_paid"): dt.date(2000, 1, 1)}
+
+
+def append_rows(existing: DataFrame, rows: DataFrame, name: str, id_col: str | None = None,
+                order: list[str] | None = None) -> DataFrame:
+    """``existing`` plus ``rows``: missing columns take their declared default (else null), and when
+    ``id_col`` is given and absent from ``rows``, new ids follow the stored maximum in ``order``."""
+    filled = rows
+    if id_col is not None and id_col not in filled.columns:
+        filled = assign_ids(filled, id_col, order or [], next_id(existing, id_col))
+    for field in SCHEMAS[name].fields:
+        if field.name in filled.columns:
+            continue
+        value = COLUMN_DEFAULTS.get((name, field.name))
+        column = F.lit(value).cast(field.dataType)
+        if name == "billing_accounts" and "kind" in filled.columns:
+            for (kind, col), default in KIND_DEFAULTS.items():
+                if col == field.name:
+                    column = F.when(F.col("kind") == kind, F.lit(default).cast(field.dataType)).otherwise(column)
+        filled = filled.withColumn(field.name, column)
+    return existing.unionByName(_cast_like(filled, name))
+
+
 def _append(existing: DataFrame, rows: DataFrame) -> DataFrame:
     return existing.unionByName(rows.select(*existing.columns))
 
@@ -128,9 +159,8 @@ def apply_bookings(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     active = R.parsed_requests(t.api_requests, [R.BOOKING_WEEKLY, R.BOOKING_DATED]).select(
         "request_id", json_flag(F.col("v"), "active").alias("active"))
     slots = (decided.filter("accepted").join(normal, "request_id").join(active, "request_id", "left")
-             .select("request_id", "class_name", "day", "date", "time_s", F.lit(None).cast("string").alias("link"),
-                     "classroom_id", "teacher_id", F.coalesce("active", F.lit(True)).alias("active")))
-    slots = assign_ids(slots, "slot_id", ["request_id"], next_id(t.timetable, "slot_id"))
+             .select("request_id", "class_name", "day", "date", "time_s", "classroom_id", "teacher_id",
+                     F.coalesce("active", F.lit(COLUMN_DEFAULTS[("timetable", "active")])).alias("active")))
     accounts = billing.support_accounts(t)
     charges = (decided.filter(F.col("charged_parent_id").isNotNull())
                .select("request_id", F.col("charged_parent_id").alias("parent_id"), F.lit(True).alias("charged")))
@@ -140,7 +170,7 @@ def apply_bookings(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
                           "request_id")
              .groupBy("parent_id").agg(F.max("requested_at").alias("stamp"))
              .join(accounts.select("parent_id", "account_id"), "parent_id").select("account_id", "stamp"))
-    write_tables(out_dir, {"timetable": _append(t.timetable, slots),
+    write_tables(out_dir, {"timetable": append_rows(t.timetable, slots, "timetable", "slot_id", ["request_id"]),
                            "billing_accounts": _with_balances(t, balances, stamp)})
     return decided
 
@@ -160,16 +190,6 @@ def apply_top_ups(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
     return decided
 
 
-def _new_accounts(t: Tables, rows: DataFrame, order: list[str]) -> DataFrame:
-    """Full billing_accounts rows for ``rows`` (kind, holder and kind columns), with new account ids."""
-    filled = rows
-    for field in SCHEMAS["billing_accounts"].fields:
-        if field.name not in filled.columns and field.name != "account_id":
-            filled = filled.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return _cast_like(assign_ids(filled, "account_id", order, next_id(t.billing_accounts, "account_id")),
-                      "billing_accounts")
-
-
 def apply_support_accounts(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.datetime | None = None
                            ) -> DataFrame:
     """Open two-credit accounts for parents named in one-to-one sign-ups that have none."""
@@ -179,7 +199,8 @@ def apply_support_accounts(spark: SparkSession, tables_dir: str, out_dir: str, n
     stamp = F.lit(now).cast("timestamp_ntz") if now else F.lit(config.as_of(spark)).cast("timestamp_ntz")
     rows = decided.filter("opened").select(F.lit("SUPPORT_CREDITS").alias("kind"), F.col("parent_id").alias("holder_id"),
                                            "credits", stamp.alias("updated_at"))
-    write_tables(out_dir, {"billing_accounts": _append(t.billing_accounts, _new_accounts(t, rows, ["holder_id"]))})
+    write_tables(out_dir, {"billing_accounts": append_rows(t.billing_accounts, rows, "billing_accounts",
+                                                           "account_id", ["holder_id"])})
     return decided
 
 
@@ -192,8 +213,8 @@ def apply_fee_accounts(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     rows = decided.select(F.lit("GENERAL_FEE").alias("kind"), F.col("parent_id").alias("holder_id"), "student_id",
                           "paid_till", "amount",
                           F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))
-    write_tables(out_dir, {"billing_accounts": _append(
-        t.billing_accounts, _new_accounts(t, rows, ["holder_id", "student_id"]))})
+    write_tables(out_dir, {"billing_accounts": append_rows(t.billing_accounts, rows, "billing_accounts",
+                                                           "account_id", ["holder_id", "student_id"])})
     return decided
 
 
@@ -253,7 +274,8 @@ def apply_onboarding(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
         parent_links=_append(t.parent_links, links),
         classrooms=_append(t.classrooms, _cast_like(rooms, "classrooms")),
         enrollments=_append(t.enrollments, enrolled),
-        billing_accounts=_append(t.billing_accounts, _new_accounts(t, credit_rows, ["holder_id"]))),
+        billing_accounts=append_rows(t.billing_accounts, credit_rows, "billing_accounts", "account_id",
+                                     ["holder_id"])),
         "users", "parent_links", "classrooms", "enrollments", "billing_accounts")
 
     general = onboarding.onboard_general_students(t).checkpoint()
@@ -269,7 +291,8 @@ def apply_onboarding(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
         users=_append(t.users, _cast_like(students, "users")),
         parent_links=_append(t.parent_links, links.select("parent_id", F.col("user_id").alias("student_id"))),
         enrollments=_append(t.enrollments, links.select("classroom_id", F.col("user_id").alias("student_id"))),
-        billing_accounts=_append(t.billing_accounts, _new_accounts(t, fee_rows, ["holder_id", "student_id"]))),
+        billing_accounts=append_rows(t.billing_accounts, fee_rows, "billing_accounts", "account_id",
+                                     ["holder_id", "student_id"])),
         "users", "parent_links", "enrollments", "billing_accounts")
 
     teachers = onboarding.onboard_teachers(t).checkpoint()
