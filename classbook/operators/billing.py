@@ -69,6 +69,7 @@ def support_families(t: Tables) -> DataFrame:
 
 
 def has_support_class(t: Tables) -> DataFrame:
+    """Per user: whether their family has a one-to-one room (the owning linked parent and all their children)."""
     flagged = support_families(t).withColumn("flag", F.lit(True))
     return (t.users.select("user_id").join(flagged, "user_id", "left")
             .select("user_id", F.coalesce("flag", F.lit(False)).alias("flag")))
