@@ -244,4 +244,5 @@ def delete_users(t: Tables, ids: DataFrame) -> DataFrame:
     reason = F.when(F.col("known").isNull(), F.lit("unknown")).when(F.col("referenced"), F.lit("referenced"))
     ok = reason.isNull()
     return df.select("user_id", ok.alias("deleted"), reason.alias("reason"),
-                     F.when(ok, F.coalesce("hours", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("hours_removed"))
+                     F.when(ok, F.coalesce("hours", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+                     .alias("hours_removed"))

@@ -137,7 +137,8 @@ def onboard_support_students(t: Tables) -> DataFrame:
                                              F.lit("room_name_taken")))
     ok = reason.isNull()
     return reqs.select("request_id", "username", ok.alias("accepted"), reason.alias("reason"),
-                       F.when(ok, F.col("room_name")).alias("room_name"), F.when(ok, F.col("parent_id")).alias("parent_id"))
+                       F.when(ok, F.col("room_name")).alias("room_name"),
+                       F.when(ok, F.col("parent_id")).alias("parent_id"))
 
 
 def onboard_general_students(t: Tables) -> DataFrame:

@@ -197,7 +197,8 @@ def apply_support_accounts(spark: SparkSession, tables_dir: str, out_dir: str, n
     t = load_tables(spark, tables_dir)
     decided = billing.open_support_accounts(t).cache()
     stamp = F.lit(now).cast("timestamp_ntz") if now else F.lit(config.as_of(spark)).cast("timestamp_ntz")
-    rows = decided.filter("opened").select(F.lit("SUPPORT_CREDITS").alias("kind"), F.col("parent_id").alias("holder_id"),
+    rows = decided.filter("opened").select(F.lit("SUPPORT_CREDITS").alias("kind"),
+                                           F.col("parent_id").alias("holder_id"),
                                            "credits", stamp.alias("updated_at"))
     write_tables(out_dir, {"billing_accounts": append_rows(t.billing_accounts, rows, "billing_accounts",
                                                            "account_id", ["holder_id"])})
@@ -225,7 +226,8 @@ def _signup_users(t: Tables, decided: DataFrame, role: str | None = None) -> Dat
     reqs = R.parsed_requests(t.api_requests, R.USER_ROUTES)
     v = F.col("v")
     details = reqs.select("request_id", F.lower(json_string(v, "username")).alias("username"),
-                          json_string(v, "firstname").alias("first_name"), json_string(v, "lastname").alias("last_name"),
+                          json_string(v, "firstname").alias("first_name"),
+                          json_string(v, "lastname").alias("last_name"),
                           json_string(v, "country").alias("country"))
     accepted = decided.filter("accepted").select("request_id").join(details, "request_id")
     users = assign_ids(accepted, "user_id", ["request_id"], next_id(t.users, "user_id"))
@@ -263,7 +265,8 @@ def apply_onboarding(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
                      F.lit(SUPPORT_ROOM_CAPACITY).alias("max_students"), "manager_id",
                      F.lit("SUPPORT").alias("class_type"), "parent_id"))
     rooms = assign_ids(rooms, "classroom_id", ["request_id"], next_id(t.classrooms, "classroom_id")).checkpoint()
-    links = support.filter("accepted").join(students, "request_id").select("parent_id", F.col("user_id").alias("student_id"))
+    links = (support.filter("accepted").join(students, "request_id")
+             .select("parent_id", F.col("user_id").alias("student_id")))
     enrolled = rooms.join(students, "request_id").select("classroom_id", F.col("user_id").alias("student_id"))
     credit_rows = (support.filter("accepted").select("parent_id").distinct()
                    .join(billing.support_accounts(t).select("parent_id"), "parent_id", "left_anti")
