@@ -17,9 +17,13 @@ from pyspark.sql import DataFrame, functions as F
 from classbook.llm.storage import stored
 from classbook.llm.text import Texts, chunks, mix, windows
 
-FEATURES = 1 << 17
-#: How many n-grams a feature's share in all text counts for when its share in the target text is estimated.
-PRIOR = 4.0
+#: Words and pairs of words have features of their own: the many different pairs would hide rare telling words.
+WORD_FEATURES, PAIR_FEATURES = 1 << 17, 1 << 14
+FEATURES = WORD_FEATURES + PAIR_FEATURES
+#: The target model is mixed with this much of the model of all text, which covers n-grams the target lacks.
+PRIOR = 0.2
+#: Smaller log ratios come from the mix of languages and topics, and would add up over long documents; they count as 0.
+LEAST_RATIO = 0.3
 #: The target model learns from so many labelled documents at most, chosen by a hash of the id.
 TARGET_DOCUMENTS = 20_000
 
@@ -29,7 +33,8 @@ def hashed_ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     owner, starts, ends = texts.words()
     words = texts.hashes(starts, ends, fold_case=True)
     first, pairs = windows(owner, words, 2)
-    return np.concatenate([owner, owner[first]]), (np.concatenate([words, pairs]) % np.uint64(FEATURES)).astype(np.int64)
+    features = np.concatenate([words % np.uint64(WORD_FEATURES), pairs % np.uint64(PAIR_FEATURES) + np.uint64(WORD_FEATURES)])
+    return np.concatenate([owner, owner[first]]), features.astype(np.int64)
 
 
 def target_documents(labels: DataFrame, most: int = TARGET_DOCUMENTS) -> tuple[DataFrame, float]:
@@ -45,7 +50,8 @@ def target_documents(labels: DataFrame, most: int = TARGET_DOCUMENTS) -> tuple[D
 def log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
     """For each feature, the log of its probability in target documents over that in all documents.
 
-    The mean over target text is taken off, so that a document typical of the target weighs nothing at any length.
+    Common ratios lie near 0: the mean over target text is taken off, and what is then small is cut to 0. So a
+    document typical of the target weighs about nothing at any length.
     """
     # At most TARGET_DOCUMENTS ids.
     marked = docs.select("doc_id", "text").join(F.broadcast(target), "doc_id", "left").select("text", "target")
@@ -53,7 +59,9 @@ def log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         everywhere, wanted = np.zeros(FEATURES, np.int64), np.zeros(FEATURES, np.int64)
         for batch in chunks(batches, "text"):
+            # Once a text: else a few texts that repeat themselves would make ordinary words look bad.
             owner, features = hashed_ngrams(Texts(batch.column("text")))
+            owner, features = np.divmod(np.unique(owner * FEATURES + features), FEATURES)
             is_target = batch.column("target").fill_null(0).to_numpy(zero_copy_only=False) > 0
             everywhere += np.bincount(features, minlength=FEATURES)
             wanted += np.bincount(features[is_target[owner]], minlength=FEATURES)
@@ -68,9 +76,10 @@ def log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
     if not counts[1].any():
         return np.zeros(FEATURES)
     raw = (counts[0] + 1) / (counts[0] + 1).sum()
-    wanted = counts[1] + PRIOR * FEATURES * raw
+    wanted = counts[1] + PRIOR * counts[1].sum() * raw
     ratios = np.log(wanted / wanted.sum() / raw)
-    return ratios - (counts[1] * ratios).sum() / counts[1].sum()
+    ratios -= (counts[1] * ratios).sum() / counts[1].sum()
+    return np.sign(ratios) * np.maximum(np.abs(ratios) - LEAST_RATIO, 0)
 
 
 def smallest_kept(rows: DataFrame, column: str, count: int) -> float:
