@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from classbook.llm.embedding_links import link_vectors
 from classbook.llm.license_scan import scan_licenses
+from classbook.llm.line_dedup import line_report
 from classbook.llm.mixing import mix_sources
 from classbook.llm.packing import pack_documents
 from classbook.llm.quality_rules import fit_quality_trees, quality_report
 from classbook.llm.resampling import resample_documents, target_documents
 from classbook.llm.secret_scan import secret_report
 from classbook.llm.sharding import shuffle_into_shards
+from classbook.llm.shingle_join import join_similar_documents
 
 SHARDS = 24
 #: No source's documents are used more often than this, relative to the least used source.
@@ -27,6 +30,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_report(docs, fit_quality_trees(docs, table(spark, tables_dir, "labels")))
 
 
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's near duplicates within its label: how many, their group, and whether it stays."""
+    return link_vectors(table(spark, tables_dir, "embeddings"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     return pack_documents(table(spark, tables_dir, "documents"))
@@ -38,6 +46,16 @@ def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resample_documents(table(spark, tables_dir, "documents"), target, share)
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's shingle count and its group of near duplicates."""
+    return join_similar_documents(table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's lines that repeat an earlier line of the corpus, with few edits or none."""
+    return line_report(table(spark, tables_dir, "documents"))
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's shard and slot in a random order, with the size and checksum of the text that went there."""
     record = F.col("record")

@@ -60,13 +60,13 @@ def _measure(docs: DataFrame, width: int) -> DataFrame:
             hits = np.concatenate([[0], np.cumsum(known[np.searchsorted(known, shingles).clip(max=len(known) - 1)] == shingles)])
             common = [list(zip(values.view(np.int64).tolist(), counts.tolist()))] + [None] * (len(names) - 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(names), pa.array(hits[bounds[1:]] - hits[bounds[:-1]]),
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(np.diff(bounds)), pa.array(names), pa.array(hits[bounds[1:]] - hits[bounds[:-1]]),
                  pa.array([c and [{"shingle": s, "sets": n} for s, n in c] for c in common], pa.list_(pa.struct([("shingle", pa.int64()), ("sets", pa.int64())])))],
-                names=["doc_id", "n_shingles", "node", "n_common", "common"])
+                names=["doc_id", "text_key", "n_shingles", "node", "n_common", "common"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return stored(docs.select("doc_id", "text").mapInArrow(
-        measure, f"doc_id {key}, n_shingles long, node long, n_common long, common array<struct<shingle: long, sets: long>>"))
+    return stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        measure, f"doc_id {key}, text_key long, n_shingles long, node long, n_common long, common array<struct<shingle: long, sets: long>>"))
 
 
 def _neighbourhood_bands(measured: DataFrame, percent: int) -> set[int]:
@@ -154,7 +154,7 @@ def _named_texts(docs: DataFrame, width: int) -> DataFrame:
 
 
 def join_similar_documents(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """One row per document: its number of distinct shingles, and the smallest doc_id that links lead to.
+    """One row per document: a hash of its text, its number of distinct shingles, and the smallest doc_id that links lead to.
 
     docs needs doc_id (integer) and text. Documents link when their shingle sets' Jaccard similarity is at least
     `percent` percent. Documents without words and those without an id link with nothing. Repeated rows and ids are
@@ -177,7 +177,17 @@ def join_similar_documents(docs: DataFrame, width: int = WORDS, percent: int = P
 
     roots = find_families(members, texts_of(members, _named_texts(named, width)), similar,
                           lambda small, large: small * 100 >= large * percent)
-    found = measured.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    found = measured.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = found.where("n_shingles > 0 and doc_id is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
-    return found.join(smallest, "root", "left").select("doc_id", "n_shingles", F.when(
+    return found.join(smallest, "root", "left").select("doc_id", "text_key", "n_shingles", F.when(
         F.col("n_shingles") > 0, F.coalesce("first", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that have the smallest doc_id of those that links lead to.
+
+    Rows with the same id and text are one document. Documents that link with nothing stay.
+    """
+    others = join_similar_documents(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("id"), "text_key").distinct()
+    rows = docs.select(F.struct("*").alias("record"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
+    return rows.join(others, ["id", "text_key"], "left_anti").dropDuplicates(["id", "text_key"]).select("record.*")
