@@ -1,8 +1,9 @@
 """Families of similar texts among candidates that share a key.
 
 Comparing all pairs of a group would cost its size squared, and most pairs of a large group lie in one family. So
-each group's members are first compared with one of them, then with another. What is found to be one family needs no
-more comparison inside; only pairs that may still join two families are compared one by one.
+each group's members are first compared with one of them. What is found to be one family needs no more comparison
+inside; only pairs that may still join two families are compared one by one, if they share as many keys as similar
+texts must.
 """
 
 from __future__ import annotations
@@ -17,16 +18,18 @@ from classbook.llm.components import connected_components
 from classbook.llm.storage import stored
 from classbook.llm.text import chunks
 
-ROUNDS = 2
+#: Groups are compared with another of their members as long as this share of the comparisons links two families.
+STILL_LINKING = 0.1
 
 Similar = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows (key, node, size) whose key more than one node has."""
+    """The rows (key, node, size) whose key more than one node has, and how many rows have it (uses)."""
     group = Window.partitionBy("key")
-    return stored(keys.withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group)})
-                  .where("low < high").select("key", "node", "size"))
+    return stored(keys.withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group),
+                                     "uses": F.count("*").over(group)})
+                  .where("low < high").select("key", "node", "size", "uses"))
 
 
 def texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -46,35 +49,44 @@ def _compare(pairs: DataFrame, texts: DataFrame, similar: Similar) -> DataFrame:
                   .mapInArrow(judge, "a long, b long, linked boolean"))
 
 
-def find_families(members: DataFrame, texts: DataFrame, similar: Similar, sizes_fit: Callable[[Column, Column], Column]) -> DataFrame:
+def find_families(members: DataFrame, texts: DataFrame, similar: Similar, sizes_fit: Callable[[Column, Column], Column],
+                  least_shared: Callable[[Column], Column] = lambda larger: F.lit(1)) -> DataFrame:
     """(node, root) for every node that is similar to another, root being the smallest node of its family.
 
-    members holds (key, node, size): similar nodes share at least one key. similar judges a batch with text_a and
-    text_b; sizes_fit says which sizes of a smaller and a larger text allow similarity at all.
+    members comes from shared_keys: similar nodes share at least one key. similar judges a batch with text_a and
+    text_b; sizes_fit says which sizes of a smaller and a larger text allow similarity at all, and least_shared how many
+    keys similar texts have in common, given the larger size.
     """
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
     fit = sizes_fit(F.least("size", "other_size"), F.greatest("size", "other_size"))
-    tested, roots = None, None
-    for turn in range(ROUNDS + 1):
+    # A family's most typical text shares the most keys with the others, and is compared with them first.
+    typical = members.groupBy("node").agg(F.sum("uses").alias("typical"))
+    members = stored(members.drop("uses").join(typical, "node"))
+    tested, roots, turn, last = None, None, 0, False
+    while True:
         if roots is None:
             known = members.withColumn("root", F.col("node"))
         else:
             known = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         group = Window.partitionBy("key")
-        if turn < ROUNDS:
-            head = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root", "size")).over(group)
+        if not last:
+            order = F.xxhash64("node", F.lit(turn)) if turn else F.col("typical")
+            head = F.max(F.struct(order, "node", "root", "size")).over(group)
             pairs = known.withColumn("head", head).select("node", "size", "root", F.col("head.node").alias("other"),
                                                           F.col("head.size").alias("other_size"), F.col("head.root").alias("other_root"))
-            pairs = pairs.where("root <> other_root")
+            pairs = pairs.where("root <> other_root").where(fit).select(*pair).distinct()
         else:
             known = stored(known.withColumns({"low": F.min("root").over(group), "high": F.max("root").over(group)})
                            .where("low < high").drop("low", "high").distinct())
             others = known.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
-            pairs = known.join(others, "key").where("node < other and root <> other_root")
-        pairs = pairs.where(fit).select(*pair).distinct()
+            pairs = known.join(others, "key").where("node < other and root <> other_root").where(fit)
+            pairs = (pairs.groupBy(*pair).agg(F.count("*").alias("shared"), F.max(F.greatest("size", "other_size")).alias("larger"))
+                     .where(F.col("shared") >= least_shared(F.col("larger"))).select("a", "b"))
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         found = _compare(pairs, texts, similar)
         tested = found if tested is None else tested.unionAll(found)
         roots = connected_components(tested.where("linked").select("a", "b"))
-    return roots
+        if last:
+            return roots
+        turn, last = turn + 1, (found.agg(F.avg(F.col("linked").cast("int"))).first()[0] or 0) < STILL_LINKING

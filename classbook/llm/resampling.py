@@ -112,7 +112,7 @@ def resample_documents(docs: DataFrame, target: DataFrame, share: float, seed: i
         row = np.uint64(TaskContext.get().partitionId() << 40)
         for batch in chunks(batches, "text"):
             owner, features = hashed_ngrams(Texts(batch.column("text")))
-            weight = np.bincount(owner, ratios[features], batch.num_rows)
+            weight = np.bincount(owner, ratios[features], batch.num_rows).astype(float)
             ngrams = np.bincount(owner, minlength=batch.num_rows)
             keys = mix(np.arange(batch.num_rows, dtype=np.uint64) + row + mix(np.full(1, seed, np.uint64)))
             row += np.uint64(batch.num_rows)

@@ -3,7 +3,8 @@
 Two sets whose Jaccard similarity reaches the threshold differ in a bounded number of shingles. The shingle universe
 is partitioned into more segments than that, so some segments hold the same shingles in both sets. Sets are indexed
 by their segments' contents, with a partition for each band of sizes. A set needs to name only as many segments as
-may differ plus one, and names the cheapest: those with the rarest contents, in an order that all sets share. Where
+may differ plus one, and names the cheapest: those with the rarest contents, in an order that all sets share. Large
+sets name a few more, so that similar ones have several in common. Where
 short texts are mostly made of common passages, fewer and larger segments with their one-deletion neighbourhoods cost
 less; the band's statistics decide. Candidates are then verified exactly.
 """
@@ -37,6 +38,11 @@ def _most_different(size: int, other: int, percent: int) -> int:
     return (size + other) * (100 - percent) // (100 + percent)
 
 
+def _shared(band: int, nearby: set[int]) -> int:
+    """How many keys similar sets have in common if the larger one lies in this band."""
+    return 1 if band in nearby else 1 + (2 << band) // 32
+
+
 def _node(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bounds and shingles of each text, and a hash of the set that names it (0 for an empty set)."""
     bounds, shingles = shingle_sets(texts, width)
@@ -93,15 +99,15 @@ def segment_keys(shingles: np.ndarray, costs: np.ndarray, nearby: set[int], perc
     """The keys of one set: two sets of sufficient similarity have at least one in common."""
     size = len(shingles)
     largest = size * 100 // percent
-    return np.concatenate([_keys_in_band(shingles, costs, band, band in nearby, percent, min(largest, (2 << band) - 1))
+    return np.concatenate([_keys_in_band(shingles, costs, band, nearby, percent, min(largest, (2 << band) - 1))
                            for band in range(_band(size), _band(largest) + 1)])
 
 
-def _keys_in_band(shingles: np.ndarray, costs: np.ndarray, band: int, nearby: bool, percent: int, largest: int) -> np.ndarray:
+def _keys_in_band(shingles: np.ndarray, costs: np.ndarray, band: int, nearby: set[int], percent: int, largest: int) -> np.ndarray:
     """Keys for pairs whose larger set lies in this band; `largest` is the largest partner there."""
     top = (2 << band) - 1
     most = _most_different(top, top, percent)
-    segments = most // 2 + 1 if nearby else most + most // 3 + 2
+    segments = most // 2 + 1 if band in nearby else most + most // 3 + 2
     hashes = mix(shingles + np.uint64(band + 1))
     place = (hashes % np.uint64(segments)).astype(np.int64)
     order = np.argsort(place, kind="stable")
@@ -109,13 +115,13 @@ def _keys_in_band(shingles: np.ndarray, costs: np.ndarray, band: int, nearby: bo
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
     contents, filled = np.add.reduceat(hashes, first), place[first]
     names = mix(np.arange(segments, dtype=np.uint64) + np.uint64((band + 1) << 40))
-    if nearby:
+    if band in nearby:
         every = names.copy()
         every[filled] += contents
         sizes = np.diff(np.append(first, len(hashes)))
         without = names[place] + np.repeat(contents, sizes) - hashes
         return mix(np.concatenate([every, without]))
-    needed = _most_different(len(shingles), largest, percent) + 1
+    needed = _most_different(len(shingles), largest, percent) + _shared(band, nearby)
     keys = mix(names[filled] + contents)
     cost = np.minimum.reduceat(costs[order], first)
     chosen = keys[np.lexsort((keys, cost))[:needed]]
@@ -167,16 +173,23 @@ def join_similar_documents(docs: DataFrame, width: int = WORDS, percent: int = P
     order = np.argsort(common)
     common, sets = (common[order], sets[order]) if len(common) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
     named = docs.where("doc_id is not null")
-    members = shared_keys(_index(named, width, percent, common, sets, _neighbourhood_bands(measured, percent)))
+    nearby = _neighbourhood_bands(measured, percent)
+    members = shared_keys(_index(named, width, percent, common, sets, nearby))
+    shared = F.array(*(F.lit(_shared(band, nearby)) for band in range(31)))
 
     def similar(batch: pa.RecordBatch) -> np.ndarray:
-        (bounds, left), (others, right) = (shingle_sets(Texts(batch.column(name)), width) for name in ("text_a", "text_b"))
-        both = np.array([len(np.intersect1d(left[a:b], right[c:d], assume_unique=True)) for a, b, c, d in zip(
-            bounds[:-1].tolist(), bounds[1:].tolist(), others[:-1].tolist(), others[1:].tolist())], np.int64)
-        return 100 * both >= percent * (np.diff(bounds) + np.diff(others) - both)
+        sets = []
+        for column in ("text_a", "text_b"):
+            # A text is often compared with many others in a row, and is cut into shingles once.
+            texts = batch.column(column).dictionary_encode()
+            bounds, shingles = shingle_sets(Texts(texts.dictionary), width)
+            sets.append([shingles[bounds[i]:bounds[i + 1]] for i in texts.indices.to_pylist()])
+        both = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)]
+        return np.array([100 * n >= percent * (len(a) + len(b) - n) for n, a, b in zip(both, *sets)], bool)
 
     roots = find_families(members, texts_of(members, _named_texts(named, width)), similar,
-                          lambda small, large: small * 100 >= large * percent)
+                          lambda small, large: small * 100 >= large * percent,
+                          lambda larger: F.get(shared, F.floor(F.log2(larger + 0.5)).cast("int")))
     found = measured.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = found.where("n_shingles > 0 and doc_id is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
     return found.join(smallest, "root", "left").select("doc_id", "text_key", "n_shingles", F.when(
