@@ -15,9 +15,15 @@ DIGITS = r"^[0-9]+\z"
 
 
 def parse_body(body: Column | str = "body") -> Column:
-    """VARIANT of the body, or null when the text is not JSON."""
+    """VARIANT of the body, or null when the text is not one JSON value.
+
+    The parser stops after the first value, so text behind it would pass. Inside an array, only a closing bracket
+    could hide such text; inside an object, only a closing brace. A body that fits both is a single value.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(body)
+    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(body))
 
 
 def json_kind(v: Column) -> Column:

@@ -105,7 +105,7 @@ def open_support_accounts(t: Tables) -> DataFrame:
              .join(parents, "parent_id", "left_semi").distinct())
     return (named.join(support_accounts(t), "parent_id", "left")
             .select("parent_id", F.col("account_id").isNull().alias("opened"),
-                    F.coalesce("credits", F.lit(OPENING_CREDITS)).alias("credits")))
+                    F.when(F.col("account_id").isNull(), OPENING_CREDITS).otherwise(F.col("credits")).alias("credits")))
 
 
 def general_students(t: Tables) -> DataFrame:
@@ -176,18 +176,21 @@ def remaining_balances(charges: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def top_up_credits(t: Tables) -> DataFrame:
-    """Add purchased credits to parents' accounts; parents without an account are refused."""
+    """Add purchased credits to parents' accounts; parents without an account are refused.
+
+    An account without a balance starts from 0. A number of classes beyond 32 bits is malformed.
+    """
     reqs = R.parsed_requests(t.api_requests, [R.TOPUP])
     parsed = reqs.select("request_id",
                          F.when(F.col("is_object"), json_integer(F.col("v"), "Parentid")).alias("parent_id"),
-                         F.when(F.col("is_object"), json_integer(F.col("v"), "classesAdded")).alias("added"))
+                         F.when(F.col("is_object"), json_integer(F.col("v"), "classesAdded").try_cast("int")).alias("added"))
     accounts = support_accounts(t)
-    decided = (parsed.join(accounts.select("parent_id", "credits"), "parent_id", "left")
+    decided = (parsed.join(accounts.select("parent_id", "account_id", "credits"), "parent_id", "left")
                .withColumn("reason", F.when(F.col("parent_id").isNull() | F.col("added").isNull(), F.lit("malformed"))
-                           .when(F.col("credits").isNull(), F.lit("no_account"))))
+                           .when(F.col("account_id").isNull(), F.lit("no_account"))))
     totals = (decided.filter(F.col("reason").isNull()).groupBy("parent_id")
               .agg(F.sum("added").alias("total_added")))
     return (decided.join(totals, "parent_id", "left")
             .select("request_id", "parent_id", F.col("reason").isNull().alias("accepted"), "reason",
-                    F.when(F.col("reason").isNull(), F.col("credits") + F.col("total_added"))
-                    .cast("int").alias("new_balance")))
+                    F.when(F.col("reason").isNull(), F.coalesce("credits", F.lit(0)) + F.col("total_added"))
+                    .try_cast("int").alias("new_balance")))

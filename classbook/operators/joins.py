@@ -31,9 +31,9 @@ def session_requests(api_requests: DataFrame, route: str) -> DataFrame:
 
 
 def in_join_window(requested_at, start) -> F.Column:
-    minute = F.date_trunc("minute", requested_at).cast("timestamp_ntz")
-    return ((minute >= F.timestamp_add("MINUTE", F.lit(-EARLY_MINUTES), start))
-            & (minute <= F.timestamp_add("MINUTE", F.lit(LATE_MINUTES), start)))
+    """From 10 minutes before the start to the end of the 50th minute after it; no time zone takes part."""
+    return ((requested_at >= F.timestamp_add("MINUTE", F.lit(-EARLY_MINUTES), start))
+            & (requested_at < F.timestamp_add("MINUTE", F.lit(LATE_MINUTES + 1), start)))
 
 
 def decide_joins(reqs: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:

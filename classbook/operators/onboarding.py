@@ -237,7 +237,7 @@ def create_classrooms(t: Tables) -> DataFrame:
     parent = json_id(v, "parentID")
     df = reqs.select("request_id", "is_object", name.alias("name"),
                      F.upper(json_string(v, "classtype")).alias("class_type"),
-                     json_id(v, "maxStudents").cast("int").alias("max_students"),
+                     json_id(v, "maxStudents").try_cast("int").alias("max_students"),
                      json_id(v, "managerID").alias("manager_id"),
                      F.when(parent != 0, parent).alias("parent_id"))
     pre = first_reason(

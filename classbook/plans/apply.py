@@ -20,7 +20,7 @@ from classbook.functions.ids import assign_ids, next_id
 from classbook.functions.jsonfields import json_flag, json_id, json_string
 from classbook.operators import billing, booking, integrity, joins, onboarding, timetable
 from classbook.plans import config
-from classbook.session import checkpoint_dir
+from classbook.session import checkpoint_dir, same_path
 from classbook.sources import requests as R
 from classbook.sources.tables import SCHEMAS, SCHOOL_TABLES, Tables, load_tables, table_path
 
@@ -31,7 +31,7 @@ PARTITION_COLUMNS = {"class_sessions": "class_date", "class_joins": "class_date"
 
 
 def _check_target(tables_dir: str, out_dir: str) -> None:
-    if os.path.abspath(tables_dir) == os.path.abspath(out_dir):
+    if same_path(SparkSession.active(), tables_dir, out_dir):
         raise ValueError("write new table versions to a different folder than the one being read")
 
 

@@ -52,6 +52,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def _resolved(spark: SparkSession, path: str):
+    """The path's file system and its full form there, whatever storage it names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, found = _resolved(spark, path)
+    return system.exists(found) and system.getFileStatus(found).isDirectory()
+
+
+def same_path(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two spellings, such as a plain path and its URI, name one place."""
+    return _resolved(spark, a)[1].toString() == _resolved(spark, b)[1].toString()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A folder under the shared checkpoint folder, for tables written to cut lineage."""
     return os.path.join(checkpoint_dir(spark), name)

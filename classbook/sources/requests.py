@@ -48,7 +48,11 @@ def distinct_requests(api_requests: DataFrame, routes: Iterable[str] | None = No
 
 def parsed_requests(api_requests: DataFrame, routes: Iterable[str] | None = None,
                     route_prefix: str | None = None) -> DataFrame:
-    """Distinct requests with the body parsed: ``v`` (VARIANT, null if not JSON) and ``is_object``."""
+    """Distinct requests with the body parsed: ``v`` (VARIANT, null if not JSON) and ``is_object``.
+
+    A repeated key is valid JSON, and its last value counts; Spark has a session setting for that.
+    """
+    api_requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = distinct_requests(api_requests, routes, route_prefix)
     df = df.withColumn("v", parse_body("body"))
     return df.withColumn("is_object", is_object(F.col("v")))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from classbook.session import is_folder
 from classbook.sources.tables import SCHEMAS
 
 BATCH_COL = "batch"
@@ -31,7 +32,7 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = os.path.join(base, f"{name}.parquet")
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 

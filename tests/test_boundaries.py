@@ -226,3 +226,36 @@ def test_permission_matrix_limits_parents_to_one_to_one_rooms(spark):
     assert matrix == {1: True, 2: False, 3: True, 4: False, 5: True, 6: False, 7: True}
     routes = dict(_rows(identity.authorize_requests(t), "request_id", "allowed"))
     assert routes == {1: False, 2: False, 3: True, 4: True, 5: True, 6: True, 7: True}
+
+
+def test_a_body_is_one_json_value(spark):
+    bodies = ['{"a":1}', ' {"a":1} ', '{"a":1,"a":2}', '{"a":1} trailing', '{"a":1}}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}] [',
+              '{"a":1}} {', '[1]', '{"a":', '']
+    t = tiny_tables(spark, api_requests=[(i, "/portal/join", 1, ts("2026-12-14 10:00:00"), body) for i, body in enumerate(bodies)])
+    got = dict(R.parsed_requests(t.api_requests).select("request_id", "is_object").collect())
+    assert sorted(i for i in got if got[i]) == [0, 1, 2]
+
+
+def test_an_oversized_number_rejects_its_own_request_only(spark):
+    room = {"classroomName": "A", "maxStudents": 99999999999, "managerID": 1, "classtype": "GENERAL", "parentID": 0}
+    t = tiny_tables(spark, users=[user(1, "MANAGER"), user(2, "PARENT")],
+                    billing_accounts=[(1, "SUPPORT_CREDITS", 2, None, None, None, None, None, None, None)],
+                    api_requests=[request(1, "/user/insert/classroom", json.dumps(room)),
+                                  request(2, "/user/insert/classroom", json.dumps(room | {"classroomName": "B", "maxStudents": 9})),
+                                  request(3, "/portal/topup", '{"Parentid": 2, "classesAdded": 3000000000}'),
+                                  request(4, "/portal/topup", '{"Parentid": 2, "classesAdded": 3}')])
+    assert _rows(onboarding.create_classrooms(t), "request_id", "accepted") == [(1, False), (2, True)]
+    # The parent has an account, though without a balance.
+    assert _rows(billing.top_up_credits(t), "request_id", "accepted", "new_balance") == [(3, False, None), (4, True, 3)]
+
+
+def test_join_window_ignores_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = ["02:19:59", "02:20:00", "02:25:00", "03:20:59", "03:21:00"]
+        t = tiny_tables(spark, users=[user(3, "STUDENT")], class_sessions=[(9, 5, None, 2, 7, d("2026-03-08"), 2 * 3600 + 1800)],
+                        api_requests=[request(i, "/portal/join", '{"sessionID": 9}', 3, f"2026-03-08 {time}") for i, time in enumerate(times)])
+        assert _rows(joins.admit_joins(t), "request_id", "accepted") == [(0, False), (1, True), (2, True), (3, True), (4, False)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

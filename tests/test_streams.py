@@ -112,3 +112,15 @@ def test_route_tables_hold_each_routes_fields(spark):
         assert table.columns[3:] == [R.snake(n) for n, _ in R.ROUTE_FIELDS[route]]
         assert table.count() == records.filter((F.col("route") == route) & F.col("is_object")).count()
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == records.filter("NOT is_object").count()
+
+
+def test_a_folder_named_by_uri_streams_every_row(spark, tmp_path):
+    from classbook.sources.tables import SCHEMAS
+    from classbook.streaming.common import run_available, table_stream
+
+    rows = spark.createDataFrame([(i, "/portal/join", 1, None, "{}") for i in range(7)], SCHEMAS["api_requests"])
+    rows.repartition(2).write.parquet(str(tmp_path / "api_requests.parquet"))
+    for base in (str(tmp_path), f"file://{tmp_path}"):
+        seen = []
+        run_available(table_stream(spark, base, "api_requests"), lambda df, _: seen.append(df.count()), f"{tmp_path}/{len(base)}")
+        assert sum(seen) == 7
