@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(small.unionAll(least.withColumnRenamed("low", "b")).distinct())

@@ -86,7 +86,11 @@ def find_families(members: DataFrame, texts: DataFrame, similar: Similar, sizes_
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         found = _compare(pairs, texts, similar)
         tested = found if tested is None else tested.unionAll(found)
-        roots = connected_components(tested.where("linked").select("a", "b"))
+        links, share = found.agg(F.count_if("linked"), F.avg(F.col("linked").cast("int"))).first()
+        if roots is None or links:
+            # Earlier links are known by their families, so only new ones are followed.
+            new = found.where("linked").select("a", "b")
+            roots = connected_components(new if roots is None else new.unionAll(roots.select("node", "root")))
         if last:
             return roots
-        turn, last = turn + 1, (found.agg(F.avg(F.col("linked").cast("int"))).first()[0] or 0) < STILL_LINKING
+        turn, last = turn + 1, (share or 0) < STILL_LINKING
