@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 
 from classbook.sources.tables import Tables
 
-# Viewers that see every row (admins) are attached with a broadcast nested-loop
-# join while they are few; beyond this many the rows are fanned out with a
-# salted equi-join instead, so no single task or broadcast holds them all.
-BROADCAST_VIEWER_LIMIT = 10_000
-FAN_OUT_SALTS = 64
-
 
 def users_with_role(t: Tables, *roles: str) -> DataFrame:
     return t.users.filter(F.col("role").isin(list(roles))).select("user_id")
@@ -66,14 +60,12 @@ def attach_all_viewers(base: DataFrame, viewers: DataFrame, viewer_col: str = "v
     """Pair every row of ``base`` with every viewer in ``viewers`` (one column ``viewer_col``).
 
     This is how rows are shown to users who see everything (admins); the result
-    is the product by definition. Each viewer is copied into every salt bucket
-    and base rows are matched on a salt drawn from their own values, so the
-    equi-join spreads the product over ``FAN_OUT_SALTS`` tasks. The copied
-    viewers are broadcast only after counting them under a fixed limit.
+    is the product by definition. Each viewer is copied once per shuffle
+    partition and base rows are matched on a salt drawn from their own values,
+    so the equi-join spreads the product over all partitions. Spark broadcasts
+    the viewers by itself where they are small enough.
     """
-    count = viewers.count()
-    salted_viewers = viewers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
-    if count <= BROADCAST_VIEWER_LIMIT:
-        salted_viewers = F.broadcast(salted_viewers)
-    salted_base = base.withColumn("_salt", F.pmod(F.xxhash64(*base.columns), F.lit(FAN_OUT_SALTS)))
+    salts = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_viewers = viewers.distinct().withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted_base = base.withColumn("_salt", F.pmod(F.xxhash64(*base.columns), F.lit(salts)).cast("int"))
     return salted_base.join(salted_viewers, "_salt").drop("_salt")

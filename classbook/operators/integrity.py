@@ -229,6 +229,7 @@ def load_school_tables(t: Tables) -> DataFrame:
 
 def delete_users(t: Tables, ids: DataFrame) -> DataFrame:
     """Per requested user id: deleted with their working hours, or refused as unknown or still referenced."""
+    requested = ids.select("user_id").distinct()
     refs = _union([
         t.teacher_subjects.select(F.col("teacher_id").alias("user_id")),
         t.billing_accounts.filter(F.col("kind") == "TEACHER_RATE").select(F.col("holder_id").alias("user_id")),
@@ -236,10 +237,10 @@ def delete_users(t: Tables, ids: DataFrame) -> DataFrame:
         t.timetable.select(F.col("teacher_id").alias("user_id")),
         t.cancellations.select("user_id"),
         t.class_joins.select("user_id"),
-    ]).distinct().withColumn("referenced", F.lit(True))
+    ]).join(requested, "user_id", "left_semi").distinct().withColumn("referenced", F.lit(True))
     known = t.users.select("user_id", F.lit(True).alias("known"))
     hours = t.working_hours.groupBy(F.col("teacher_id").alias("user_id")).agg(F.count("*").alias("hours"))
-    df = (ids.select("user_id").distinct().join(known, "user_id", "left").join(refs, "user_id", "left")
+    df = (requested.join(known, "user_id", "left").join(refs, "user_id", "left")
           .join(hours, "user_id", "left"))
     reason = F.when(F.col("known").isNull(), F.lit("unknown")).when(F.col("referenced"), F.lit("referenced"))
     ok = reason.isNull()

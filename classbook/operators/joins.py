@@ -57,7 +57,8 @@ def admit_joins(t: Tables) -> DataFrame:
     ok = F.col("reason").isNull()
     firsts = (decided.filter(ok).groupBy("session_id", "user_id")
               .agg(F.min("requested_at").alias("first_request")))
-    stored = t.class_joins.groupBy("session_id", "user_id").agg(F.min("joined_at").alias("stored_at"))
+    stored = (t.class_joins.join(firsts, ["session_id", "user_id"], "left_semi")
+              .groupBy("session_id", "user_id").agg(F.min("joined_at").alias("stored_at")))
     return (decided.join(firsts, ["session_id", "user_id"], "left").join(stored, ["session_id", "user_id"], "left")
             .select("request_id", "session_id", "user_id", ok.alias("accepted"), "reason",
                     F.when(ok, F.coalesce("stored_at", "first_request")).alias("joined_at")))
@@ -78,7 +79,8 @@ def decide_cancellations(reqs: DataFrame, sessions: DataFrame, users: DataFrame,
     """Cancel requests in request order: malformed, unknown_session, unknown_user, then repeat."""
     known_sessions = sessions.select("session_id", F.lit(True).alias("session_ok"))
     known = users.select("user_id", F.lit(True).alias("user_ok"))
-    already = stored.select("session_id", "user_id").distinct().withColumn("stored", F.lit(True))
+    already = (stored.select("session_id", "user_id").join(reqs, ["session_id", "user_id"], "left_semi")
+               .distinct().withColumn("stored", F.lit(True)))
     df = (reqs.join(known_sessions, "session_id", "left").join(known, "user_id", "left")
           .join(already, ["session_id", "user_id"], "left"))
     pre = first_reason(("malformed", F.col("session_id").isNull()),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions.ids import assign_ids, next_id
 from classbook.functions.jsonfields import json_flag, json_id, json_string
-from classbook.operators import billing, booking, integrity, joins, onboarding, timetable
+from classbook.operators import attendance, billing, booking, integrity, joins, onboarding, timetable
 from classbook.plans import config
 from classbook.session import checkpoint_dir, same_path
 from classbook.sources import requests as R
@@ -107,6 +107,28 @@ def apply_daily_sessions(spark: SparkSession, tables_dir: str, out_dir: str, day
     return new
 
 
+def apply_catch_up(spark: SparkSession, tables_dir: str, out_dir: str, from_date: dt.date | None = None,
+                   to_date: dt.date | None = None) -> DataFrame:
+    """Append the sessions missed from ``from_date`` to ``to_date`` (default: the configured catch-up range)."""
+    _check_target(tables_dir, out_dir)
+    t = load_tables(spark, tables_dir)
+    new = timetable.catch_up_sessions(t, from_date or config.conf_date(spark, "classbook.catchUpFrom"),
+                                      to_date or config.conf_date(spark, "classbook.catchUpTo")).cache()
+    write_tables(out_dir, {"class_sessions": _append(t.class_sessions, new)})
+    return new
+
+
+def write_attendance_report(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the attendance report sorted by viewer, so one viewer's report is read from few files.
+
+    The ranges also cut by session: a viewer who sees every session has many files, not one large task.
+    """
+    _check_target(tables_dir, out_dir)
+    order = ["viewer_id", "session_id"]
+    (attendance.attendance_report(load_tables(spark, tables_dir)).repartitionByRange(*order)
+     .sortWithinPartitions(*order).write.mode("overwrite").parquet(table_path(out_dir, "attendance_report")))
+
+
 def apply_backfill(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Append the sessions of accepted backfill requests, with new session ids in request order."""
     _check_target(tables_dir, out_dir)
@@ -150,6 +172,28 @@ def _with_balances(t: Tables, balances: DataFrame, stamp: DataFrame) -> DataFram
             .select(*SCHEMAS["billing_accounts"].fieldNames()))
 
 
+def _charged_accounts(t: Tables, charges: DataFrame) -> DataFrame:
+    """billing_accounts after the charged bookings among (request_id, parent_id, charged)."""
+    charges = charges.filter("charged")
+    accounts = billing.support_accounts(t)
+    balances = billing.remaining_balances(charges, accounts).join(charges.select("parent_id").distinct(), "parent_id",
+                                                                  "left_semi")
+    stamp = (charges.join(t.api_requests.select("request_id", "requested_at").dropDuplicates(["request_id"]),
+                          "request_id")
+             .groupBy("parent_id").agg(F.max("requested_at").alias("stamp"))
+             .join(accounts.select("parent_id", "account_id"), "parent_id").select("account_id", "stamp"))
+    return _with_balances(t, balances, stamp)
+
+
+def apply_debits(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the SUPPORT_CREDITS balances left after the one-to-one bookings that could be charged."""
+    _check_target(tables_dir, out_dir)
+    t = load_tables(spark, tables_dir)
+    decided = billing.debit_credits(t).cache()
+    write_tables(out_dir, {"billing_accounts": _charged_accounts(t, decided)})
+    return decided
+
+
 def apply_bookings(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Append accepted slots (new ids, active unless the request says otherwise) and charge one-to-one credits."""
     _check_target(tables_dir, out_dir)
@@ -161,17 +205,10 @@ def apply_bookings(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     slots = (decided.filter("accepted").join(normal, "request_id").join(active, "request_id", "left")
              .select("request_id", "class_name", "day", "date", "time_s", "classroom_id", "teacher_id",
                      F.coalesce("active", F.lit(COLUMN_DEFAULTS[("timetable", "active")])).alias("active")))
-    accounts = billing.support_accounts(t)
     charges = (decided.filter(F.col("charged_parent_id").isNotNull())
                .select("request_id", F.col("charged_parent_id").alias("parent_id"), F.lit(True).alias("charged")))
-    balances = billing.remaining_balances(charges, accounts).join(charges.select("parent_id").distinct(), "parent_id",
-                                                                  "left_semi")
-    stamp = (charges.join(t.api_requests.select("request_id", "requested_at").dropDuplicates(["request_id"]),
-                          "request_id")
-             .groupBy("parent_id").agg(F.max("requested_at").alias("stamp"))
-             .join(accounts.select("parent_id", "account_id"), "parent_id").select("account_id", "stamp"))
     write_tables(out_dir, {"timetable": append_rows(t.timetable, slots, "timetable", "slot_id", ["request_id"]),
-                           "billing_accounts": _with_balances(t, balances, stamp)})
+                           "billing_accounts": _charged_accounts(t, charges)})
     return decided
 
 
@@ -242,7 +279,7 @@ def apply_onboarding(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
     Route groups are applied one after another (accounts, one-to-one students,
     group students, teachers, classrooms), each against the tables the previous
     group produced, so a username or room name claimed by one group is taken
-    for the next.
+    for the next. Refused requests are kept with their reason in ``signup_rejects``.
     """
     _check_target(tables_dir, out_dir)
     t = load_tables(spark, tables_dir)
@@ -321,6 +358,9 @@ def apply_onboarding(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
     write_tables(out_dir, {name: t[name] for name in
                            ("users", "parent_links", "classrooms", "enrollments", "billing_accounts",
                             "teacher_subjects", "working_hours")})
+    rejects = [decided.filter(~F.col("accepted")).select("request_id", F.lit(name).alias("job"), "reason")
+               for name, decided in decisions.items()]
+    reduce(DataFrame.unionByName, rejects).write.mode("overwrite").parquet(table_path(out_dir, "signup_rejects"))
     return decisions
 
 

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from classbook.operators import integrity, timetable
+from classbook.operators import attendance, integrity, timetable
 from classbook.plans import apply
 from classbook.sources.tables import load_tables
 
@@ -84,6 +84,9 @@ def test_onboarding_keeps_usernames_and_roles_clean(spark, source):
                    ("register_users", "onboard_support_students", "onboard_general_students", "onboard_teachers"))
     assert t.users.count() == base.users.count() + accepted
     assert integrity.check_capacity(t).count() == integrity.check_capacity(base).count()
+    rejects = spark.read.parquet(f"{out}/signup_rejects.parquet")
+    assert rejects.filter("reason is null").isEmpty()
+    assert rejects.count() == sum(d.filter("not accepted").count() for d in decisions.values())
 
 
 def test_deletions_remove_only_deletable_users(spark, source):
@@ -107,3 +110,32 @@ def test_school_load_writes_what_the_summary_counts(spark, source):
     quarantine = spark.read.parquet(f"{out}/quarantine").groupBy("table_name").count().collect()
     assert {r.table_name: r["count"] for r in quarantine} == \
         {n: r.rows_quarantined for n, r in summary.items() if r.rows_quarantined}
+
+
+def test_catch_up_rerun_adds_nothing(spark, source):
+    out = _out()
+    first, last = dt.date(2026, 10, 11), dt.date(2026, 10, 13)
+    assert apply.apply_catch_up(spark, source, out, first, last).count() > 0
+    t = _merged(spark, source, out, "class_sessions")
+    assert timetable.catch_up_sessions(t, first, last).count() == 0
+
+
+def test_debits_lower_each_balance_by_its_charged_bookings(spark, source):
+    out = _out()
+    charged = apply.apply_debits(spark, source, out).filter("charged").groupBy("parent_id").count().collect()
+    kind = F.col("kind") == "SUPPORT_CREDITS"
+    before = {r.holder_id: r.credits for r in load_tables(spark, source).billing_accounts.filter(kind).collect()}
+    after = {r.holder_id: r.credits for r in load_tables(spark, out).billing_accounts.filter(kind).collect()}
+    assert charged
+    for parent, count in charged:
+        before[parent] -= count
+    assert after == before
+
+
+def test_written_attendance_report_holds_every_row_sorted_by_viewer(spark):
+    tables, out = sf_dir("sf0.001"), _out()
+    apply.write_attendance_report(spark, tables, out)
+    written = spark.read.parquet(f"{out}/attendance_report.parquet")
+    report = attendance.attendance_report(load_tables(spark, tables))
+    assert report.count() == written.count()
+    assert report.exceptAll(written).isEmpty()

@@ -41,3 +41,10 @@ def test_projection_prunes_the_user_scan(spark):
     text = plan_text(jobs.catalog_lookup(spark, sf_dir("sf0.001")))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
     assert schemas == ["struct<user_id:bigint,country:string>"]
+
+
+def test_daily_job_reads_only_its_date_when_it_looks_for_stored_sessions(spark):
+    text = plan_text(jobs.materialize_sessions(spark, sf_dir("sf0.001")))
+    scans = [part for part in text.split("\n\n") if "Scan parquet" in part and "class_sessions" in part]
+    assert scans and all("GreaterThanOrEqual(class_date,2026-11-26)" in scan or "EqualTo(class_date,2026-11-26)" in scan
+                         for scan in scans)
