@@ -10,7 +10,7 @@ from classbook.operators import attendance, integrity, timetable
 from classbook.plans import apply
 from classbook.sources.tables import load_tables
 
-from conftest import sf_dir
+from school import sf_dir
 
 DAY = dt.date(2026, 11, 26)
 

@@ -9,7 +9,7 @@ from classbook.functions.clock import hms_to_seconds, parse_iso_date
 from classbook.operators import (attendance, availability, billing, booking, joins, onboarding, stats)
 from classbook.sources import requests as R
 
-from conftest import d, request, tiny_tables, ts, user
+from school import d, request, tiny_tables, ts, user
 
 H11 = 11 * 3600
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from classbook.operators import attendance, booking, onboarding
 from classbook.sources.tables import load_tables
 
-from conftest import sf_dir
+from school import sf_dir
 
 DATASETS = ["sf0.01", "odd"]
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")

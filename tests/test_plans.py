@@ -8,7 +8,7 @@ import pytest
 
 from classbook.plans import jobs
 
-from conftest import sf_dir
+from school import sf_dir
 
 BATCH_JOBS = [name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
               and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__ and not name.startswith("stream_")]

@@ -5,7 +5,7 @@ import pytest
 from classbook.operators.reference_sql import available, reference_sql
 from classbook.plans import jobs
 
-from conftest import assert_same_rows, duck_for, sf_dir
+from school import assert_same_rows, duck_for, sf_dir
 
 NAMES = available()
 

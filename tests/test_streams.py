@@ -14,7 +14,7 @@ from classbook.streaming import requests as stream_requests
 from classbook.streaming import sessions as stream_sessions
 from classbook.operators.timetable import catch_up_sessions
 
-from conftest import sf_dir
+from school import sf_dir
 
 import datetime as dt
 
