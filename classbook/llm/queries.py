@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from classbook.llm.embedding_links import link_vectors
+from classbook.llm.exact_copies import find_copies
 from classbook.llm.license_scan import scan_licenses
 from classbook.llm.line_dedup import line_report
 from classbook.llm.mixing import mix_sources
@@ -14,6 +15,7 @@ from classbook.llm.resampling import resample_documents, target_documents
 from classbook.llm.secret_scan import secret_report
 from classbook.llm.sharding import shuffle_into_shards
 from classbook.llm.shingle_join import join_similar_documents
+from classbook.llm.target_sampling import sample_like_target
 
 SHARDS = 24
 #: No source's documents are used more often than this, relative to the least used source.
@@ -79,3 +81,13 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in each document: counts by kind, and all spans."""
     return secret_report(table(spark, tables_dir, "documents"))
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of equal texts, and whether it is the one that stays."""
+    return find_copies(table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's weight against the benchmark's texts, and its rank among the tenth that is drawn."""
+    return sample_like_target(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=10, seed=2024)
