@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classbook.functions.ranking import split_rank
 
 
+def session_key(slot_id: Column, class_date: Column, time_s: Column) -> Column:
+    """The id of a new session, made of its slot, date and time: the same on every run, and found without a scan.
+
+    The date takes 16 bits and the time 17, which leaves room for a billion slots. Ids that the school's old database
+    counted up from 1 are smaller than any of these.
+    """
+    days = F.datediff(class_date, F.lit("1970-01-01").cast("date")).cast("bigint")
+    return slot_id * F.lit(1 << 33) + days * F.lit(1 << 17) + time_s
+
+
 def next_id(existing: DataFrame, id_col: str) -> int:
     """One more than the largest stored id (1 for an empty table). Only this scalar reaches the driver."""
     current = existing.agg(F.max(id_col).alias("m")).first()["m"]

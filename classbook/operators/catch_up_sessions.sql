@@ -1,4 +1,4 @@
--- The daily job over every date of a range: new sessions with ids in (slot, date) order.
+-- The daily job over every date of a range: new sessions.
 WITH days AS (
     SELECT CAST(d AS DATE) AS class_date FROM range({{catch_up_from}}, {{catch_up_to}} + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)
 ),
@@ -17,5 +17,5 @@ winners AS (
         AND g.time_s = f.time_s AND g.slot_id < f.slot_id)
 )
 SELECT w.slot_id, w.class_date, w.classroom_id, w.teacher_id, nullif(c.parent_id, 0) AS parent_id, w.time_s,
-       (SELECT max(session_id) FROM class_sessions) + row_number() OVER (ORDER BY w.slot_id, w.class_date) AS session_id
+       w.slot_id * 8589934592 + datediff('day', DATE '1970-01-01', w.class_date) * 131072 + w.time_s AS session_id
 FROM winners w LEFT JOIN classrooms c ON c.classroom_id = w.classroom_id

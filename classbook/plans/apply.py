@@ -1,10 +1,13 @@
-"""Apply decisions: write the changed tables as new versions under an output folder.
+"""Apply decisions: write the changed tables under an output folder.
 
-Parquet has no transactions, so every writer decides all requests first, then
-writes each changed table in full to ``out_dir`` (never to the folder it reads
-from). A reader switches to the new folder once every table is written; a
-failed run leaves the old version untouched and can simply be rerun. Each
-writer returns its decision frame.
+Sessions, joins and cancellations only grow: their writers add the new rows to
+``out_dir`` (see ``classbook.sources.additions``) and leave all else alone.
+
+For the other tables every writer decides all requests first, then writes each
+changed table in full to ``out_dir`` (never to the folder it reads from), since
+Parquet has no transactions. A reader switches to the new folder once every
+table is written; a failed run leaves the old version untouched and can simply
+be rerun. Each writer returns its decision frame.
 """
 
 from __future__ import annotations
@@ -16,12 +19,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classbook.functions.ids import assign_ids, next_id
+from classbook.functions.ids import assign_ids, next_id, session_key
 from classbook.functions.jsonfields import json_flag, json_id, json_string
 from classbook.operators import attendance, billing, booking, integrity, joins, onboarding, timetable
 from classbook.plans import config
 from classbook.session import checkpoint_dir, same_path
 from classbook.sources import requests as R
+from classbook.sources.additions import add_rows
 from classbook.sources.tables import SCHEMAS, SCHOOL_TABLES, Tables, load_tables, table_path
 
 SUPPORT_ROOM_CAPACITY = 1
@@ -98,24 +102,21 @@ def _cast_like(df: DataFrame, name: str) -> DataFrame:
 # Sessions, joins and cancellations
 
 def apply_daily_sessions(spark: SparkSession, tables_dir: str, out_dir: str, day: dt.date | None = None) -> DataFrame:
-    """Append the day's sessions (default: ``classbook.sessionDate``) to ``class_sessions``."""
+    """Add the day's sessions (default: ``classbook.sessionDate``): one date's new files, and nothing on a second run."""
     _check_target(tables_dir, out_dir)
     t = load_tables(spark, tables_dir)
     day = day or config.conf_date(spark, "classbook.sessionDate")
-    new = timetable.materialize_sessions(t, day).cache()
-    write_tables(out_dir, {"class_sessions": _append(t.class_sessions, new)})
-    return new
+    return add_rows(t, out_dir, "class_sessions", timetable.materialize_sessions(t, day))
 
 
 def apply_catch_up(spark: SparkSession, tables_dir: str, out_dir: str, from_date: dt.date | None = None,
                    to_date: dt.date | None = None) -> DataFrame:
-    """Append the sessions missed from ``from_date`` to ``to_date`` (default: the configured catch-up range)."""
+    """Add the sessions missed from ``from_date`` to ``to_date`` (default: the configured catch-up range)."""
     _check_target(tables_dir, out_dir)
     t = load_tables(spark, tables_dir)
     new = timetable.catch_up_sessions(t, from_date or config.conf_date(spark, "classbook.catchUpFrom"),
-                                      to_date or config.conf_date(spark, "classbook.catchUpTo")).cache()
-    write_tables(out_dir, {"class_sessions": _append(t.class_sessions, new)})
-    return new
+                                      to_date or config.conf_date(spark, "classbook.catchUpTo"))
+    return add_rows(t, out_dir, "class_sessions", new)
 
 
 def write_attendance_report(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -130,7 +131,7 @@ def write_attendance_report(spark: SparkSession, tables_dir: str, out_dir: str)
 
 
 def apply_backfill(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Append the sessions of accepted backfill requests, with new session ids in request order."""
+    """Add the sessions of accepted backfill requests."""
     _check_target(tables_dir, out_dir)
     t = load_tables(spark, tables_dir)
     decided = timetable.backfill_sessions(t).cache()
@@ -139,25 +140,25 @@ def apply_backfill(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
             "request_id", F.col("v")), "request_id")
     slots = accepted.select("request_id", "classroom_id", "teacher_id", "parent_id", "class_date", "time_s",
                             json_id(F.col("v"), "classID").alias("slot_id"))
-    rows = assign_ids(slots, "session_id", ["request_id"], next_id(t.class_sessions, "session_id"))
-    write_tables(out_dir, {"class_sessions": _append(t.class_sessions, rows)})
+    key = session_key(F.col("slot_id"), F.col("class_date"), F.col("time_s"))
+    add_rows(t, out_dir, "class_sessions", slots.withColumn("session_id", key))
     return decided
 
 
 def apply_joins(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Append one class_joins row per newly admitted (session, user); stored rows stay unchanged."""
+    """Add one class_joins row per newly admitted (session, user); stored rows stay unchanged."""
     _check_target(tables_dir, out_dir)
     t = load_tables(spark, tables_dir)
     decided = joins.admit_joins(t).cache()
-    write_tables(out_dir, {"class_joins": _append(t.class_joins, joins.new_join_rows(t, decided))})
+    add_rows(t, out_dir, "class_joins", joins.new_join_rows(t, decided))
     return decided
 
 
 def apply_cancellations(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Append accepted cancellations, stamped with their request time."""
+    """Add accepted cancellations, stamped with their request time."""
     _check_target(tables_dir, out_dir)
     t = load_tables(spark, tables_dir)
-    write_tables(out_dir, {"cancellations": _append(t.cancellations, joins.new_cancellation_rows(t))})
+    add_rows(t, out_dir, "cancellations", joins.new_cancellation_rows(t))
     return joins.cancel_sessions(t)
 
 

@@ -37,19 +37,19 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
-def calendar_ticks(spark: SparkSession, start: dt.date, every_minutes: int = 10, days_per_batch: int = 1) -> DataFrame:
-    """A replayable tick stream: tick ``n`` is ``start + n * every_minutes``, one or more days per micro-batch.
+def tick_source(spark: SparkSession, ticks_per_batch: int) -> DataFrame:
+    """Numbered ticks (``value``), so many per micro-batch, the first batch at once.
 
-    Built on the ``rate-micro-batch`` source, whose rows depend on the batch
-    number and not on the wall clock, so a replay yields the same ticks. A live
-    deployment runs the same job on a processing-time trigger instead.
+    They depend on the batch number and not on the wall clock, so a replay yields the same ticks. How often a batch
+    runs is up to the query's trigger.
     """
-    per_day = 24 * 60 // every_minutes
-    ticks = (spark.readStream.format("rate-micro-batch")
-             .option("rowsPerBatch", per_day * days_per_batch)
-             .option("startTimestamp", 0)
-             .option("advanceMillisPerBatch", 1000)
-             .load())
+    return (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", ticks_per_batch)
+            .option("startTimestamp", 0).option("advanceMillisPerBatch", 1000).load())
+
+
+def calendar_ticks(spark: SparkSession, start: dt.date, every_minutes: int = 10, days_per_batch: int = 1) -> DataFrame:
+    """The ticks of past or coming days: tick ``n`` is ``start + n * every_minutes``, one or more days per micro-batch."""
+    ticks = tick_source(spark, 24 * 60 // every_minutes * days_per_batch)
     origin = F.lit(start).cast("timestamp_ntz")
     return ticks.select(F.timestamp_add("MINUTE", F.col("value") * every_minutes, origin).alias("tick_at"))
 

@@ -1,6 +1,7 @@
 """Writers: the new table versions keep every rule, and rerunning a job on its own output adds nothing."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from classbook.operators import attendance, integrity, timetable
 from classbook.plans import apply
+from classbook.sources.additions import with_additions
 from classbook.sources.tables import load_tables
 
 from school import sf_dir
@@ -38,7 +40,10 @@ def test_daily_sessions_rerun_adds_nothing(spark, source):
     out = _out()
     created = apply.apply_daily_sessions(spark, source, out, DAY).count()
     assert created > 0
-    t = _merged(spark, source, out, "class_sessions")
+    t = with_additions(load_tables(spark, source), out)
+    assert [f for f in os.listdir(f"{out}/class_sessions.parquet") if "=" in f] == [f"class_date={DAY}"]
+    assert apply.apply_daily_sessions(spark, source, out, DAY).count() == 0
+    assert t.class_sessions.count() == load_tables(spark, source).class_sessions.count() + created
     assert timetable.materialize_sessions(t, DAY).count() == 0
     before = _violations(load_tables(spark, source), "check_unique", "class_sessions")
     assert _violations(t, "check_unique", "class_sessions") == before
@@ -49,7 +54,7 @@ def test_daily_sessions_rerun_adds_nothing(spark, source):
 def test_joins_keep_one_row_per_pair(spark, source):
     out = _out()
     decided = apply.apply_joins(spark, source, out)
-    t = _merged(spark, source, out, "class_joins")
+    t = with_additions(load_tables(spark, source), out)
     stored = load_tables(spark, source).class_joins
     assert t.class_joins.count() >= stored.count()
     before = _violations(load_tables(spark, source), "check_unique", "class_joins")
@@ -116,7 +121,7 @@ def test_catch_up_rerun_adds_nothing(spark, source):
     out = _out()
     first, last = dt.date(2026, 10, 11), dt.date(2026, 10, 13)
     assert apply.apply_catch_up(spark, source, out, first, last).count() > 0
-    t = _merged(spark, source, out, "class_sessions")
+    t = with_additions(load_tables(spark, source), out)
     assert timetable.catch_up_sessions(t, first, last).count() == 0
 
 

@@ -59,6 +59,18 @@ def test_join_window_is_inclusive_by_minute(spark):
     assert got == [(1, "outside_window"), (2, None), (3, None), (4, "outside_window")]
 
 
+def test_join_window_counts_whole_minutes_around_an_odd_start(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = ["09:50:45", "09:51:00", "10:50:59", "10:51:10"]
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            t = _join_tables(spark, [(10, f"2026-10-05 {at}") for at in times], start=10 * 3600 + 30)
+            assert _rows(joins.admit_joins(t), "request_id", "accepted") == [(1, False), (2, True), (3, True), (4, False)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_join_across_midnight_is_admitted_and_late(spark):
     t = _join_tables(spark, [(10, "2026-10-06 00:05:00")], start=23 * 3600 + 45 * 60)
     assert _rows(joins.admit_joins(t), "accepted") == [(True,)]

@@ -2,11 +2,13 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from classbook.operators import joins
+from classbook.sources.additions import added_rows
 from classbook.sources.requests import request_records
 from classbook.sources.tables import SCHEMAS, load_tables, table_path
 from classbook.streaming import joins as stream_joins
@@ -14,7 +16,7 @@ from classbook.streaming import requests as stream_requests
 from classbook.streaming import sessions as stream_sessions
 from classbook.operators.timetable import catch_up_sessions
 
-from school import sf_dir
+from school import d, request, sf_dir, ts, user
 
 import datetime as dt
 
@@ -92,12 +94,78 @@ def test_appended_joins_are_new_pairs_with_roles(spark, staged):
     _arrive(base, parts, [k for k in range(4) if not os.path.exists(
         os.path.join(table_path(base, "api_requests"), f"part-{k}.parquet"))])
     stream_joins.admit_join_stream(spark, base, out)
-    rows = stream_joins.appended_joins(spark, base, out)
+    rows = added_rows(spark, stream_joins.default_additions(out), "class_joins")
     t = load_tables(spark, base)
     assert rows.join(t.class_joins, ["session_id", "user_id"], "left_semi").count() == 0
     assert rows.filter(F.col("role").isNull()).count() == 0
-    assert rows.count() == stream_joins.current_joins(spark, base, out).join(
-        t.class_joins, ["session_id", "user_id"], "left_anti").count()
+    new = stream_joins.current_joins(spark, base, out).join(t.class_joins, ["session_id", "user_id"], "left_anti")
+    assert {tuple(r) for r in rows.select(*new.columns).collect()} == {tuple(r) for r in new.collect()}
+
+
+def _small_tables(spark, base, **rows):
+    """Tables in folders that a test can add files to."""
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(rows.get(name, []), schema).coalesce(1).write.parquet(table_path(base, name))
+
+
+def test_requests_wait_for_their_session_and_user(spark, tmp_path):
+    base, out = str(tmp_path / "in"), str(tmp_path / "out")
+    early = [request(i, route, '{"sessionID": %d}' % session, actor=actor, at=f"2026-12-14 {at}")
+             for i, (route, session, actor, at) in enumerate([
+                 ("/portal/join", 9, 3, "10:05:00"), ("/portal/join", 9, 4, "10:06:00"), ("/portal/join", 8, 3, "10:07:00"),
+                 ("/portal/cancel", 9, 3, "10:08:00"), ("/portal/cancel", 9, 3, "10:09:00")])]
+    _small_tables(spark, base, users=[user(3, "STUDENT")], api_requests=early)
+    runs = ((stream_joins.admit_join_stream, "joins"), (stream_joins.record_cancellation_stream, "cancels"))
+    for run, name in runs:
+        run(spark, base, f"{out}/{name}")
+    assert stream_joins.current_joins(spark, base, f"{out}/joins").count() == 0
+    assert {r.request_id for r in stream_joins.waiting_requests(spark, f"{out}/joins").collect()} == {0, 1, 2}
+
+    def add(name, *rows):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(table_path(base, name))
+
+    add("class_sessions", (9, 5, None, 2, 7, d("2026-12-14"), 36000))
+    add("api_requests", request(10, "/portal/join", '{"sessionID": 9}', actor=3, at="2026-12-14 10:04:00"))
+    for run, name in runs:
+        run(spark, base, f"{out}/{name}")
+    assert [tuple(r) for r in stream_joins.current_joins(spark, base, f"{out}/joins").collect()] == [(9, 3, ts("2026-12-14 10:04:00"))]
+    assert [tuple(r) for r in stream_joins.current_cancellations(spark, f"{out}/cancels").collect()] == [(9, 3, ts("2026-12-14 10:08:00"))]
+    add("users", user(4, "STUDENT"))
+    for _ in range(2):
+        stream_joins.admit_join_stream(spark, base, f"{out}/joins")
+    rows = added_rows(spark, f"{out}/joins/tables", "class_joins").orderBy("user_id").collect()
+    assert [(r.session_id, r.user_id, r.joined_at) for r in rows] == [(9, 3, ts("2026-12-14 10:04:00")), (9, 4, ts("2026-12-14 10:06:00"))]
+    assert [r.request_id for r in stream_joins.waiting_requests(spark, f"{out}/joins").collect()] == [2]
+
+
+def test_a_slot_booked_during_the_day_gets_its_session_once(spark, tmp_path):
+    base, out, monday = str(tmp_path / "in"), str(tmp_path / "out"), dt.date(2026, 12, 14)
+
+    def slot(slot_id, time_s):
+        return (slot_id, "Maths", 0, None, time_s, None, 5, 2, True)
+
+    def sessions():
+        return sorted(r.slot_id for r in stream_sessions.created_sessions(spark, out).collect())
+
+    def wait_for(slots):
+        deadline = time.time() + 60
+        while sessions() != slots and query.isActive and time.time() < deadline:
+            time.sleep(0.5)
+        assert sessions() == slots
+
+    _small_tables(spark, base, timetable=[slot(1, 36000)], classrooms=[(5, "r", 10, 1, "GENERAL", 0)])
+    query = stream_sessions.start_session_job(spark, base, out, f"{out}/_checkpoint", every="3 seconds", today=lambda: monday)
+    try:
+        wait_for([1])
+        spark.createDataFrame([slot(2, 39600)], SCHEMAS["timetable"]).write.mode("append").parquet(table_path(base, "timetable"))
+        wait_for([1, 2])
+        ticks = query.lastProgress["batchId"]
+        while query.isActive and query.lastProgress["batchId"] < ticks + 2:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert query.exception() is None and sessions() == [1, 2]
+    assert spark.read.parquet(f"{out}/class_sessions.parquet").count() == 2
 
 
 def test_route_tables_hold_each_routes_fields(spark):
