@@ -405,7 +405,7 @@ def roster_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def booking_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per viewer: bookable rooms (paged), credit balance, and how many subjects can be booked."""
+    """Per viewer the bookable rooms and the credit balance, and once for all who teaches which subject when; paged."""
     return documents.booking_options(load_tables(spark, tables_dir))
 
 

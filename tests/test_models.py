@@ -1,6 +1,8 @@
 """Operators without a SQL statement, checked against brute-force Python models over the whole tables."""
 
+import datetime as dt
 import json
+import random
 import re
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from classbook.operators import attendance, booking, onboarding
 from classbook.sources.tables import load_tables
 
-from school import sf_dir
+from school import sf_dir, tiny_tables, user
 
 DATASETS = ["sf0.01", "odd"]
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
@@ -71,6 +73,36 @@ def test_book_classes_matches_serial_inserts(tables):
     assert got == expected
 
 
+def test_a_long_chain_of_clashes_takes_few_jobs(spark):
+    """Each request wants the room of the one before and the teacher of the one after."""
+    rows = [(i, 10_000 + i // 2, 20_000 + (i + 1) // 2, 0, None, 36_000) for i in range(1, 1001)]
+    rows += [(2000 + i, 1 + i % 7, 100 + i % 11, None, dt.date(2026, 12, 14), 3600 * (i % 5)) for i in range(200)]
+    random.Random(3).shuffle(rows)
+    schema = "request_id long, teacher_id long, classroom_id long, day int, date date, time_s int"
+    existing = spark.createDataFrame([(0, 10_000, 1, 0, None, 36_000)], schema)
+    held, want = {("t", 10_000, 0, None, 36_000)}, {}
+    for request_id, teacher, room, *moment in sorted(rows):
+        keys = {("t", teacher, *moment), ("r", room, *moment)}
+        want[request_id] = bool(keys & held)
+        held |= set() if want[request_id] else keys
+    spark.sparkContext.setJobGroup("clashes", "a long chain")
+    got = {r.request_id: r.clash for r in booking.serial_clash_resolution(spark.createDataFrame(rows, schema), existing).collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("clashes")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == want and 400 < sum(not clash for clash in got.values()) < 700
+    assert len(jobs) < 120
+
+
+def test_pairs_of_a_full_room_are_spread_over_tasks(spark):
+    users = [user(i, "STUDENT") for i in range(1, 401)]
+    sessions = [(i, 5 if i < 200 else i, None, 2, 7, dt.date(2026, 10, 5), i) for i in range(300)]
+    t = tiny_tables(spark, users=users, class_sessions=sessions, enrollments=[(5, i) for i in range(1, 401)] + [(i, 1) for i in range(200, 300)])
+    pairs = attendance.with_members(t, t.class_sessions.select("session_id", "classroom_id"), pairs_per_part=4000)
+    rows = pairs.select("session_id", "student_id", F.spark_partition_id().alias("task")).toPandas()
+    assert len(rows) == 200 * 400 + 100 and not rows.duplicated(["session_id", "student_id"]).any()
+    assert rows.groupby("task").size().max() < len(rows) / 2
+
+
 def teacher_model(body):
     """(all_valid, {(day, time_s)}) of a teacher sign-up body, by plain JSON parsing."""
     try:

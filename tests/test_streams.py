@@ -57,6 +57,9 @@ def test_streams_survive_restart_and_match_batch(spark, staged):
     stream_requests.ingest_requests(spark, base, ingest, max_files_per_trigger=1)
     stream_joins.admit_join_stream(spark, base, joined, max_files_per_trigger=1)
     stream_joins.record_cancellation_stream(spark, base, cancelled, max_files_per_trigger=1)
+    stored = stream_requests.stored_records(spark, os.path.join(ingest, "records"))
+    past = stream_requests.earlier_records(spark, os.path.join(ingest, "records"), spark.createDataFrame([(5,)], "request_id long"), 99)
+    assert past.count() == stored.filter("id_range = 0").count() and "id_range" in past._jdf.queryExecution().executedPlan().toString()
     # A rerun with nothing new adds nothing.
     stream_requests.ingest_requests(spark, base, ingest, max_files_per_trigger=1)
 
