@@ -422,11 +422,13 @@ def student_signups(t: Tables) -> tuple[Tables, DataFrame]:
 
     Returns the tables with those users added and (request_id, student_id, parent_id, classroom_id), where
     classroom_id is the requested group room (null for one-to-one students, whose room is created with them).
-    The decisions and new users are checkpointed so later plans read them instead of re-planning them.
+    One-to-one sign-ups are decided first, and their usernames are taken for the others. The decisions and the
+    new users are checkpointed so later plans read them instead of re-planning them.
     """
     checkpoint_dir(t.spark)
-    support = onboarding.onboard_support_students(t).filter("accepted").select("request_id", "parent_id")
-    general = onboarding.onboard_general_students(t).filter("accepted").select("request_id", "classroom_id")
+    support = onboarding.onboard_support_students(t).filter("accepted").select("request_id", "username").checkpoint()
+    taken = t.with_frames(users=t.users.unionByName(support.select("username"), allowMissingColumns=True))
+    general = onboarding.onboard_general_students(taken).filter("accepted").select("request_id", "classroom_id").checkpoint()
     parsed = R.parsed_requests(t.api_requests, [R.SUPPORT_STUDENT, R.GENERAL_STUDENT]).select(
         "request_id", json_id(F.col("v"), "parentID").alias("parent_id"))
     accepted = (support.select("request_id").unionByName(general.select("request_id"))
@@ -434,4 +436,4 @@ def student_signups(t: Tables) -> tuple[Tables, DataFrame]:
     decided = accepted.select("request_id", F.lit(True).alias("accepted"))
     users = _signup_users(t, decided, "STUDENT").checkpoint()
     rows = accepted.join(users.select("request_id", F.col("user_id").alias("student_id")), "request_id")
-    return _settle(t.with_frames(users=_append(t.users, _cast_like(users, "users"))), "users"), rows
+    return t.with_frames(users=_append(t.users, _cast_like(users, "users"))), rows

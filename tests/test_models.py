@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classbook.operators import attendance, booking, onboarding
+from classbook.plans import apply
 from classbook.sources.tables import load_tables
 
 from school import sf_dir, tiny_tables, user
@@ -103,6 +104,45 @@ def test_pairs_of_a_full_room_are_spread_over_tasks(spark):
     assert rows.groupby("task").size().max() < len(rows) / 2
 
 
+def test_links_and_seats_follow_the_accepted_signups(spark, tables):
+    signups = tables.api_requests.filter("route LIKE '/user/insert/student/%'").dropDuplicates(["request_id"]).collect()
+    bodies = {r.request_id: r.body for r in signups}
+    one_to_one = {r.request_id: r.username for r in onboarding.onboard_support_students(tables).filter("accepted").collect()}
+    claimed = tables.with_frames(users=tables.users.unionByName(
+        spark.createDataFrame([(name,) for name in one_to_one.values()], "username string"), allowMissingColumns=True))
+    group = {r.request_id: r.classroom_id for r in onboarding.onboard_general_students(claimed).filter("accepted").collect()}
+    assert len({json.loads(bodies[i])["username"].lower() for i in (*one_to_one, *group)}) == len(one_to_one) + len(group)
+
+    with_users, rows = apply.student_signups(tables)
+    links = onboarding.link_parents(with_users, rows.select("request_id", "parent_id", "student_id")).collect()
+    first = tables.users.agg(F.max("user_id")).first()[0] + 1
+    new_ids = {request_id: first + n for n, request_id in enumerate(sorted([*one_to_one, *group]))}
+    assert {(r.request_id, r.parent_id, r.student_id, r.accepted) for r in links} == {
+        (i, int(json.loads(bodies[i])["parentID"]), student, True) for i, student in new_ids.items()}
+    seats = onboarding.enroll_students(with_users, rows.filter("classroom_id IS NOT NULL").select("request_id", "classroom_id", "student_id")).collect()
+    assert {(r.request_id, r.classroom_id, r.student_id, r.accepted) for r in seats} == {(i, room, new_ids[i], True) for i, room in group.items()}
+
+
+def test_links_and_seats_are_refused_by_the_first_failing_rule(spark):
+    users = [user(1, "PARENT"), user(2, "STUDENT"), user(3, "STUDENT"), user(4, "TEACHER"), user(5, "STUDENT")]
+    t = tiny_tables(spark, users=users, parent_links=[(1, 2)], classrooms=[(7, "r", 2, 4, "GENERAL", 0)], enrollments=[(7, 2)])
+    asked = spark.createDataFrame([(1, 1, 2), (2, 1, 3), (3, 1, 3), (4, 4, 3), (5, 1, 4), (6, 9, 3), (7, None, 3)], "request_id long, parent_id long, student_id long")
+    assert {r.request_id: r.reason for r in onboarding.link_parents(t, asked).collect()} == {
+        1: "exists", 2: None, 3: "exists", 4: "bad_parent", 5: "bad_student", 6: "bad_parent", 7: "bad_parent"}
+    asked = spark.createDataFrame([(1, 7, 2), (2, 7, 3), (3, 7, 3), (4, 7, 5), (5, 7, 4), (6, 8, 5)], "request_id long, classroom_id long, student_id long")
+    assert {r.request_id: r.reason for r in onboarding.enroll_students(t, asked).collect()} == {
+        1: "exists", 2: None, 3: "exists", 4: "room_full", 5: "bad_student", 6: "unknown_classroom"}
+
+
+def test_subjects_follow_the_accepted_teachers(tables):
+    accepted = {r.request_id for r in onboarding.onboard_teachers(tables).filter("accepted").collect()}
+    managers = {r.request_id: r.manager_id for r in onboarding.assign_managers(tables).collect()}
+    bodies = tables.api_requests.filter("route = '/user/insert/teacher'").collect()
+    want = {(r.request_id, subject.upper(), managers.get(r.request_id)) for r in bodies if r.request_id in accepted for subject in json.loads(r.body)["subject"]}
+    got = [tuple(r) for r in onboarding.assign_subjects(tables).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def teacher_model(body):
     """(all_valid, {(day, time_s)}) of a teacher sign-up body, by plain JSON parsing."""
     try:
