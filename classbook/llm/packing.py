@@ -26,6 +26,8 @@ WINDOW = 1024
 #: Windows that one group of pieces fills, on average.
 GROUP_WINDOWS = 128
 END_OF_DOCUMENT = 0
+#: Tokens that the vocabulary has besides its byte pairs. They count wherever a text holds them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 # The vocabulary's public split pattern: contractions, words, numbers, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,12 +37,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 def _encoding(folder: str) -> tiktoken.Encoding:
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_ids(text: str | None, folder: str | None = None) -> np.ndarray:
     """The document's token ids (unsigned 32-bit) with the closing id. A null text is empty."""
-    ids = _encoding(folder or os.environ["TOKENIZER_DIR"]).encode_to_numpy(text or "", disallowed_special=())
+    ids = _encoding(folder or os.environ["TOKENIZER_DIR"]).encode_to_numpy(text or "", allowed_special="all")
     return np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
 
 
@@ -101,7 +103,7 @@ def _cut(total: int, window: int) -> list[tuple[int, int]]:
 
 
 def pack_documents(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | None = None) -> DataFrame:
-    """One row per piece of a document: where it starts there, how long it is, and its sequence and offset there.
+    """One row per piece of a document: its token ids, where they start there, and their sequence and offset there.
 
     docs needs doc_id and text. Every token id lies in exactly one piece, pieces fill their sequence from offset 0
     without gaps, and no sequence is longer than the window. An empty or null text is its closing id alone. Rows
@@ -110,9 +112,10 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | N
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, row, whole = TaskContext.get().partitionId(), 0, 0
         for batch in chunks(batches, "text"):
-            found = []
+            found, tokens = [], []
             for i, text in enumerate(batch.column("text")):
                 ids = token_ids(text.as_py(), tokenizer_dir)
+                tokens.append(ids)
                 for start, length in _cut(len(ids), window):
                     full = length == window
                     found.append((i, start, length, crc32(ids[start:start + length].tobytes()), len(ids),
@@ -120,14 +123,17 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | N
                     whole += full
                 row += 1
             at, *columns = zip(*found)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), *(pa.array(c, pa.int64()) for c in columns)],
-                                             names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "row"])
+            # Pieces follow each other as the ids do, so their lengths cut the batch's ids.
+            bounds = np.concatenate([[0], np.cumsum(columns[1])]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(tokens).view(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), *(pa.array(c, pa.int64()) for c in columns), ids],
+                                             names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "row", "ids"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     pieces = stored(docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {key}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, row long"))
+        cut, f"doc_id {key}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, row long, ids array<int>"))
     whole = pieces.where("sequence_id is not null").withColumn("offset", F.lit(0).cast("long"))
-    rest = pieces.where("sequence_id is null")
+    rest = pieces.where("sequence_id is null").select("row", "start", "length")
     tokens = rest.agg(F.sum("length")).first()[0] or 0
     groups = -(-tokens // (GROUP_WINDOWS * window)) or 1
 
@@ -140,12 +146,19 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | N
         first = np.searchsorted(parts[order], parts[order])
         offsets = np.empty_like(lengths)
         offsets[order] = ends - lengths[order] - (ends - lengths[order])[first]
-        ids = (table.column("group").to_numpy() * (GROUP_WINDOWS << 8) + parts) * 2
-        kept = table.drop_columns(["group", "sequence_id"])
-        return kept.append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets))
+        sequences = (table.column("group").to_numpy() * (GROUP_WINDOWS << 8) + parts) * 2
+        return table.select(["row", "start"]).append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
     grouped = rest.withColumn("group", F.pmod(F.xxhash64("row", "start"), F.lit(groups)))
-    packed = grouped.groupBy("group").applyInArrow(
-        fill, f"doc_id {key}, start long, length long, ids_crc32 long, doc_tokens long, row long, sequence_id long, offset long")
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    # Only lengths are needed to find a place; the ids meet theirs afterwards, if anyone reads them.
+    places = grouped.groupBy("group").applyInArrow(fill, "row long, start long, sequence_id long, offset long")
+    packed = pieces.where("sequence_id is null").drop("sequence_id").join(places, ["row", "start"])
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
     return whole.select(columns).unionAll(packed.select(columns))
+
+
+def training_sequences(pieces: DataFrame) -> DataFrame:
+    """One row per sequence of packed pieces: its token ids in order, and the documents that they come from."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids", "doc_id")))
+    return (pieces.groupBy("sequence_id").agg(parts.alias("parts"))
+            .select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids")))

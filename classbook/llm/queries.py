@@ -39,7 +39,7 @@ def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
-    return pack_documents(table(spark, tables_dir, "documents"))
+    return pack_documents(table(spark, tables_dir, "documents")).drop("ids")
 
 
 def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
