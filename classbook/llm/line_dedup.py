@@ -9,7 +9,7 @@ bit-parallel edit distance. Lines that lead to each other are one group, and its
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,14 +132,26 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_LENGT
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()).cast(pa.string())],
                                              names=["node", "text"])
 
-    def similar(batch: pa.RecordBatch) -> np.ndarray:
-        return np.array([within_edits(a.encode(), b.encode(), edits) for a, b in zip(
+    def similar(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        linked = np.array([within_edits(a.encode(), b.encode(), edits) for a, b in zip(
             batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())], bool)
+        return linked, np.ones(len(linked), bool)  # they share a segment, a third of their length
+
+    def block(texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        lines = [line.encode() for line in texts.to_pylist()]
+        sizes = np.array([len(line) for line in lines])
+
+        def similar_to(i: int, others: np.ndarray) -> np.ndarray:
+            fits = np.abs(sizes[others] - sizes[i]) <= edits
+            fits[fits] = [within_edits(lines[i], lines[j], edits) for j in others[fits].tolist()]
+            return fits
+
+        return similar_to
 
     lines = stored(docs.select("doc_id", "text", _row_key().alias("row_key")).mapInArrow(split, f"doc_id {key}, row_key long, line int, node long"))
     members = shared_keys(docs.select("text").mapInArrow(index, "key long, node long, size int"))
     texts = texts_of(members, docs.select("text").mapInArrow(name, "node long, text string"))
-    roots = find_families(members, texts, similar, lambda small, large: large - small <= edits)
+    roots = find_families(members, texts, similar, block, lambda small, large: large - small <= edits)
     grouped = lines.join(roots, "node", "left").withColumn("words_group", F.coalesce("root", "node"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "line")
     groups = grouped.groupBy("words_group").agg(F.count("*").alias("uses"), F.min(place).alias("first")).where(F.col("uses") > most_uses)

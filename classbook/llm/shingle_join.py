@@ -11,7 +11,7 @@ less; the band's statistics decide. Candidates are then verified exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from classbook.llm.text import Texts, chunks, mix, shingle_sets
 WORDS = 5
 #: Similarity from which documents are linked, in percent.
 PERCENT = 80
+#: Similarity from which documents are compared in blocks with all that is close to the same document.
+CLOSE_PERCENT = 40
 #: The most frequent shingles of the corpus that are known to be costly.
 COMMON_SHINGLES = 1 << 16
 
@@ -177,17 +179,34 @@ def join_similar_documents(docs: DataFrame, width: int = WORDS, percent: int = P
     members = shared_keys(_index(named, width, percent, common, sets, nearby))
     shared = F.array(*(F.lit(_shared(band, nearby)) for band in range(31)))
 
-    def similar(batch: pa.RecordBatch) -> np.ndarray:
+    def similar(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         sets = []
         for column in ("text_a", "text_b"):
             # A text is often compared with many others in a row, and is cut into shingles once.
             texts = batch.column(column).dictionary_encode()
             bounds, shingles = shingle_sets(Texts(texts.dictionary), width)
             sets.append([shingles[bounds[i]:bounds[i + 1]] for i in texts.indices.to_pylist()])
-        both = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)]
-        return np.array([100 * n >= percent * (len(a) + len(b) - n) for n, a, b in zip(both, *sets)], bool)
-
-    roots = find_families(members, texts_of(members, _named_texts(named, width)), similar,
+        both = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)], np.int64)
+        either = np.array([len(a) + len(b) for a, b in zip(*sets)], np.int64) - both
+        return 100 * both >= percent * either, 100 * both >= CLOSE_PERCENT * either
+
+    def block(texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        bounds, shingles = shingle_sets(Texts(texts), width)
+        sizes, values = np.diff(bounds), np.unique(shingles, return_inverse=True, return_counts=True)
+        # Shingles of a single text never count as common.
+        place = np.where(values[2] > 1, np.cumsum(values[2] > 1) - 1, -1)[values[1]]
+        columns = [own[own >= 0] for own in np.split(place, bounds[1:-1])]
+        holds = np.zeros((place.max(initial=0) + 1, len(texts)), np.uint8)
+        for i, own in enumerate(columns):
+            holds[own, i] = 1
+
+        def similar_to(i: int, others: np.ndarray) -> np.ndarray:
+            both = holds[columns[i]].sum(axis=0, dtype=np.int64)[others]
+            return 100 * both >= percent * (sizes[i] + sizes[others] - both)
+
+        return similar_to
+
+    roots = find_families(members, texts_of(members, _named_texts(named, width)), similar, block,
                           lambda small, large: small * 100 >= large * percent,
                           lambda larger: F.get(shared, F.floor(F.log2(larger + 0.5)).cast("int")))
     found = measured.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
