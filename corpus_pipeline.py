@@ -12,10 +12,6 @@ from classbook.llm.queries import MOST_REPEATS, table
 from classbook.llm.shingle_join import keep_one_of_each
 from classbook.llm.storage import stored
 
-#: Lines that occur more often than this, in all documents together, stay in one place only. Rarer repeats are left
-#: to the comparison of whole documents, which keeps one copy intact.
-MOST_LINE_USES = 6
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
@@ -23,8 +19,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that many of them share."""
-    return drop_repeated_lines(docs, most_uses=MOST_LINE_USES)
+    """Documents without the lines that an earlier one has, short everyday lines aside."""
+    return drop_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,7 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each tokenised document lies in the training sequences."""
+    """The pieces of the tokenised documents with their token ids, each at its place in a training sequence."""
     return pack_documents(docs)
 
 
