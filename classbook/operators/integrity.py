@@ -1,15 +1,17 @@
 """Whole-table integrity audits, the typed loader with its quarantine, and user deletion.
 
 The database rules (role triggers, unique and foreign keys, column domains,
-room capacity) are declared once as data in this module and applied as
-set-at-a-time checks that return violation rows. Every check
-pre-aggregates the referencing column before it joins, so a hot id (the
-lecture hall in ``class_joins``) is counted map-side, not shuffled row by row.
+room capacity) are declared once as data in this module. ``audit_findings``
+answers all of them but the capacity together: it reads each table once, counts
+the rows of every rule and key in one aggregation, and looks all references up
+in one join. Rows are counted before they are shuffled, so a hot id (the lecture
+hall in ``class_joins``) reaches the join as one row per task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,22 +105,120 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+class Rule(NamedTuple):
+    """One rule of a table: what it counts rows by, and when the count is a finding."""
+
+    check: str
+    table: str
+    name: str  # the column or key as reported
+    applies: Column  # the rows it counts
+    keys: list[str] = []
+    lowered: bool = False  # a text key that is compared lower-cased
+    target: str | None = None  # the table that must hold the key
+    role: Column | None = None  # the role that the user must have
+    broken: str | None = None  # the domain rule that the counted rows break
+
+
+# Tables that references point to, with their key.
+TARGETS = {target: col for _, _, target, col, _ in FOREIGN_KEYS}
+
+
+def audit_rules(checks: list[str]) -> list[Rule]:
+    """The declared rules of the named checks."""
+    def complete(cols: list[str], cond: str | None) -> Column:
+        return reduce(Column.__and__, [F.col(c).isNotNull() for c in cols], F.expr(cond or "true"))
+
+    rules = [Rule("check_roles", table, col, complete([col], cond), [col], target="users", role=F.lit(role))
+             for table, col, role, cond in ROLE_RULES]
+    rules.append(Rule("check_roles", "class_joins", "role", F.lit(True), ["user_id"], target="users", role=F.col("role")))
+    rules += [Rule("check_unique", table, "|".join(cols), complete(cols, cond), cols, lowered=bool(lowered))
+              for table, cols, lowered, cond in UNIQUE_KEYS]
+    rules += [Rule("check_foreign_keys", table, col, complete([col], cond), [col], target=target)
+              for table, col, target, _, cond in FOREIGN_KEYS]
+    rules += [Rule("check_domains", table, col, violated, broken=rule)
+              for table in DOMAIN_AUDIT_TABLES for col, rule, violated in domain_rules(table)]
+    return [rule for rule in rules if rule.check in checks]
+
+
+def _entry(number: int, rule: Rule) -> Column:
+    """What a row adds to the counts of one rule: its keys as three numbers and a text, or null."""
+    text, numbers = rule.role, []
+    for col in rule.keys:
+        if col == "date" or col == "class_date":
+            numbers.append(F.unix_date(col).cast("bigint"))
+        elif rule.lowered:
+            text = F.lower(col)
+        else:
+            numbers.append(F.col(col).cast("bigint"))
+    numbers += [F.lit(None).cast("bigint")] * (3 - len(numbers))
+    return F.when(rule.applies, F.struct(F.lit(number).alias("rule"), *(n.alias(f"k{i}") for i, n in enumerate(numbers)),
+                                         (F.lit(None) if text is None else text).cast("string").alias("text")))
+
+
+def _key_text(rule: Rule) -> Column:
+    """The key's values as text, joined with '|'."""
+    if rule.lowered:
+        return F.col("text")
+    return F.concat_ws("|", *((F.date_from_unix_date(F.col(f"k{i}").cast("int")) if col in ("date", "class_date") else F.col(f"k{i}"))
+                              .cast("string") for i, col in enumerate(rule.keys)))
+
+
+def audit_findings(t: Tables, checks: list[str] = ["check_roles", "check_unique", "check_foreign_keys", "check_domains"]) -> DataFrame:
+    """(check_name, table_name, name, rule, id, key_value, rows): what breaks the rules of the named checks.
+
+    ``name`` is the column or key. ``id`` is set for roles and references, ``key_value`` for unique keys and ``rule``
+    for domains; ``rows`` is the number of rows at fault.
+    """
+    rules = audit_rules(checks)
+    entries = []
+    for table in dict.fromkeys(rule.table for rule in rules):
+        own = [_entry(i, rule) for i, rule in enumerate(rules) if rule.table == table]
+        entries.append(t[table].select(F.inline(F.array(*own))).filter("rule IS NOT NULL"))
+
+    def of_rule(values: list) -> Column:
+        return F.get(F.array(*map(F.lit, values)), F.col("rule"))
+
+    counts = (_union(entries).groupBy("rule", "k0", "k1", "k2", "text").agg(F.count("*").alias("rows"))
+              .filter((F.col("rows") > 1) | ~of_rule([rule.check == "check_unique" for rule in rules])))
+    targets = dict.fromkeys(rule.target for rule in rules if rule.target)
+    if targets:
+        held = _union([t[name].select(F.lit(name).alias("target"), F.col(TARGETS[name]).alias("k0"),
+                                      (F.coalesce("role", F.lit("")) if name == "users" else F.lit("")).alias("actual")) for name in targets])
+        held = held.groupBy("target", "k0").agg(F.min("actual").alias("actual"))
+        needs_role = of_rule([rule.role is not None for rule in rules])
+        counts = (counts.withColumn("target", of_rule([rule.target for rule in rules])).join(held, ["target", "k0"], "left")
+                  .filter(F.col("target").isNull() | F.col("actual").isNull() | (needs_role & (F.col("actual") != F.col("text"))))
+                  # A joiner may have stated several wrong roles.
+                  .withColumn("text", F.when(F.col("target").isNull(), F.col("text")))
+                  .groupBy("rule", "k0", "k1", "k2", "text").agg(F.sum("rows").alias("rows")))
+    key = F.lit(None).cast("string")
+    for i, rule in enumerate(rules):
+        if rule.check == "check_unique":
+            key = F.when(F.col("rule") == i, _key_text(rule)).otherwise(key)
+    return counts.select(of_rule([rule.check for rule in rules]).alias("check_name"), of_rule([rule.table for rule in rules]).alias("table_name"),
+                         of_rule([rule.name for rule in rules]).alias("name"), of_rule([rule.broken for rule in rules]).cast("string").alias("rule"),
+                         F.when(of_rule([rule.target is not None for rule in rules]), F.col("k0")).alias("id"), key.alias("key_value"), "rows")
+
+
+def _roles(found: DataFrame) -> DataFrame:
+    return found.select("table_name", F.col("name").alias("column_name"), "id", "rows")
+
+
+def _repeated(found: DataFrame) -> DataFrame:
+    return found.select("table_name", F.col("name").alias("key_name"), "key_value", "rows")
+
+
+def _broken(found: DataFrame) -> DataFrame:
+    return found.select("table_name", F.col("name").alias("column_name"), "rule", "rows")
+
+
+# The columns that each check reports of the common findings.
+REPORTS = {"check_roles": _roles, "check_unique": _repeated, "check_foreign_keys": _roles, "check_domains": _broken}
+
+
 def check_roles(t: Tables) -> DataFrame:
     """(table_name, column_name, id, rows) for ids whose user is missing or has the wrong role."""
-    roles = t.users.select(F.col("user_id").alias("id"), F.col("role").alias("actual"))
-    found = []
-    for table, col, role, cond in ROLE_RULES:
-        df = t[table] if cond is None else t[table].filter(cond)
-        counts = (df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("id")).agg(F.count("*").alias("rows")))
-        found.append(counts.join(roles, "id", "left")
-                     .filter(F.col("actual").isNull() | (F.col("actual") != role))
-                     .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "id", "rows"))
-    stated = (t.class_joins.groupBy(F.col("user_id").alias("id"), F.col("role").alias("stated"))
-              .agg(F.count("*").alias("rows")).join(roles, "id", "left")
-              .filter(F.col("actual").isNull() | (F.col("actual") != F.col("stated")))
-              .groupBy("id").agg(F.sum("rows").alias("rows"))
-              .select(F.lit("class_joins").alias("table_name"), F.lit("role").alias("column_name"), "id", "rows"))
-    return _union(found + [stated])
+    return _roles(audit_findings(t, ["check_roles"]))
 
 
 def classroom_occupancy(t: Tables) -> DataFrame:
@@ -136,47 +236,18 @@ def check_capacity(t: Tables) -> DataFrame:
 
 
 def check_unique(t: Tables) -> DataFrame:
-    """(table_name, key_name, key_value, rows) for declared unique keys held by two or more rows.
-
-    Rows are grouped on the key columns themselves (lower-cased where compared
-    so); the key text is built only for the few values that repeat, so the
-    shuffle of the large tables carries compact typed keys, not strings.
-    """
-    found = []
-    for table, cols, lowered, cond in UNIQUE_KEYS:
-        df = t[table] if cond is None else t[table].filter(cond)
-        complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        keys = [(F.lower(c) if c in lowered else F.col(c)).alias(c) for c in cols]
-        repeated = (df.filter(complete).groupBy(*keys).agg(F.count("*").alias("rows")).filter(F.col("rows") > 1))
-        found.append(repeated.select(F.lit(table).alias("table_name"), F.lit("|".join(cols)).alias("key_name"),
-                                     F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key_value"),
-                                     "rows"))
-    return _union(found)
+    """(table_name, key_name, key_value, rows) for declared unique keys held by two or more rows."""
+    return _repeated(audit_findings(t, ["check_unique"]))
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:
     """(table_name, column_name, id, rows) for non-null references to a missing row."""
-    found = []
-    for table, col, target, target_col, cond in FOREIGN_KEYS:
-        df = t[table] if cond is None else t[table].filter(cond)
-        counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("id")).agg(F.count("*").alias("rows"))
-        keys = t[target].select(F.col(target_col).alias("id"))
-        found.append(counts.join(keys, "id", "left_anti")
-                     .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "id", "rows"))
-    return _union(found)
+    return _roles(audit_findings(t, ["check_foreign_keys"]))
 
 
 def check_domains(t: Tables) -> DataFrame:
     """(table_name, column_name, rule, rows) counting rows that break each column domain rule."""
-    found = []
-    for table in DOMAIN_AUDIT_TABLES:
-        rules = domain_rules(table)
-        broken = F.array_compact(F.array(*[F.when(v, F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule")))
-                                           for c, r, v in rules]))
-        found.append(t[table].select(F.explode(broken).alias("b"))
-                     .groupBy("b.column_name", "b.rule").agg(F.count("*").alias("rows"))
-                     .select(F.lit(table).alias("table_name"), "column_name", "rule", "rows"))
-    return _union(found)
+    return _broken(audit_findings(t, ["check_domains"]))
 
 
 CHECKS = {
@@ -188,15 +259,16 @@ CHECKS = {
 }
 
 
-def integrity_audit(t: Tables, findings: dict[str, DataFrame] | None = None) -> DataFrame:
-    """(check_name, table_name, findings): the number of violation rows per check and table."""
-    findings = findings or {name: check(t) for name, check in CHECKS.items()}
-    parts = []
-    for name, df in findings.items():
-        table = F.lit("classrooms") if name == "check_capacity" else F.col("table_name")
-        parts.append(df.groupBy(table.alias("table_name")).agg(F.count("*").alias("findings"))
-                     .select(F.lit(name).alias("check_name"), "table_name", "findings"))
-    return _union(parts)
+def integrity_audit(t: Tables, findings: DataFrame | None = None, over_capacity: DataFrame | None = None) -> DataFrame:
+    """(check_name, table_name, findings): the number of violation rows per check and table.
+
+    Findings and overfull rooms that were computed before may be passed.
+    """
+    findings = audit_findings(t) if findings is None else findings
+    rooms = check_capacity(t) if over_capacity is None else over_capacity
+    rooms = rooms.select(F.lit("check_capacity").alias("check_name"), F.lit("classrooms").alias("table_name"))
+    return (findings.select("check_name", "table_name").unionByName(rooms)
+            .groupBy("check_name", "table_name").agg(F.count("*").alias("findings")))
 
 
 def quarantine_reason(table: str) -> Column:

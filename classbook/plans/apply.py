@@ -402,10 +402,11 @@ def apply_school_load(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
 def apply_integrity_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write every check's findings and the per-check, per-table summary."""
     t = load_tables(spark, tables_dir)
-    findings = {name: check(t).cache() for name, check in integrity.CHECKS.items()}
-    for name, df in findings.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    summary = integrity.integrity_audit(t, findings)
+    findings, rooms = integrity.audit_findings(t).cache(), integrity.check_capacity(t).cache()
+    for name, report in integrity.REPORTS.items():
+        report(findings.filter(F.col("check_name") == name)).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    rooms.write.mode("overwrite").parquet(os.path.join(out_dir, "check_capacity"))
+    summary = integrity.integrity_audit(t, findings, rooms)
     summary.write.mode("overwrite").parquet(os.path.join(out_dir, "integrity_audit"))
     return summary
 

@@ -94,6 +94,21 @@ def test_onboarding_keeps_usernames_and_roles_clean(spark, source):
     assert rejects.count() == sum(d.filter("not accepted").count() for d in decisions.values())
 
 
+def test_the_written_audit_holds_every_check(spark, source):
+    out = _out()
+    summary = {(r.check_name, r.table_name): r.findings for r in apply.apply_integrity_audit(spark, source, out).collect()}
+    t, counted = load_tables(spark, source), {}
+    for name, check in integrity.CHECKS.items():
+        written, fresh = spark.read.parquet(f"{out}/{name}"), check(t)
+        assert written.columns == fresh.columns
+        rows = [tuple(r) for r in fresh.collect()]
+        assert sorted(map(repr, map(tuple, written.collect()))) == sorted(map(repr, rows))
+        for row in rows:
+            key = (name, "classrooms" if name == "check_capacity" else row[0])
+            counted[key] = counted.get(key, 0) + 1
+    assert summary == counted
+
+
 def test_deletions_remove_only_deletable_users(spark, source):
     out = _out()
     base = load_tables(spark, source)

@@ -48,3 +48,9 @@ def test_daily_job_reads_only_its_date_when_it_looks_for_stored_sessions(spark):
     scans = [part for part in text.split("\n\n") if "Scan parquet" in part and "class_sessions" in part]
     assert scans and all("GreaterThanOrEqual(class_date,2026-11-26)" in scan or "EqualTo(class_date,2026-11-26)" in scan
                          for scan in scans)
+
+
+def test_the_audit_reads_each_large_table_once(spark):
+    text = plan_text(jobs.integrity_audit(spark, sf_dir("sf0.001")))
+    for table in ("class_joins", "cancellations", "billing_accounts", "working_hours"):
+        assert len(re.findall(rf"Location: [^\n]*/{table}\.parquet", text)) == 1
