@@ -3,12 +3,15 @@
 Everything runs as Spark SQL functions. A candidate string's encoding is inferred from its characters. Three tests
 ask how far it is from uniformly random characters of that alphabet: chi-squared of the character counts, the number
 of runs above and below the alphabet's middle, and the correlation of neighbours. Ordinary text is further away the
-longer it is, which turns the sum of the three into a p-value for "this is ordinary text". False discoveries are then
-controlled over all candidates of the corpus (Benjamini-Hochberg).
+longer it is, which turns the sum of the three into a p-value for "this is ordinary text". Ordinary text also seldom
+keeps to the hexadecimal digits, the less so the longer it is. False discoveries are then controlled over all candidates
+of the corpus (Benjamini-Hochberg).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from classbook.llm.storage import stored
@@ -25,19 +28,26 @@ FALSE_DISCOVERIES = 0.01
 TEXT_COINCIDENCE = 0.06
 KINDS = ["assign", "access", "hex", "random"]
 
-# Alphabets in code order, and the forms that infer them. A string of letters or digits alone is no encoding.
+# The forms that infer an encoding, and its alphabet in code order. The last one takes all other strings.
 ENCODINGS = [
     (r"^(?=.*[a-f])(?=.*[0-9])[0-9a-f]+$", "0123456789abcdef"),
+    (r"^(?=.*[A-F])(?=.*[0-9])[0-9A-F]+$", "0123456789ABCDEF"),
     (r"^(?=.*[A-Z])(?=.*[2-7])[A-Z2-7]+=*$", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (r"^(?=.*[A-Z])(?=.*[0-9])[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     (r"^(?=.*[a-z])(?=.*[0-9])[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
-    (r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).+$", "+/-0123456789=ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"),
+    (r"^(?=.*[a-z])(?=.*[0-9])[a-z0-9_-]+$", "-0123456789_abcdefghijklmnopqrstuvwxyz"),
+    (r"", "+/-0123456789=ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"),
 ]
+#: Chance that a character of ordinary text is a hexadecimal digit.
+TEXT_HEX = 0.4
+# Matches whose places are summed up at a time, so that a text with very many of them takes time in proportion.
+BLOCK = 128
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """Start, kind, end and string of each match, in code points: what lies between the matches gives their places."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:long,kind:int,end:long,found:string>>").alias("spans"))
+    none = F.array().cast("array<struct<start:long,kind:int,end:long,found:string>>")
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["between"])
@@ -45,14 +55,32 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["found"].alias("found"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def located(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+
+    def size(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0).cast("long"), lambda total, pair: total + F.length(pair["between"]) + F.length(pair["found"]))
+
+    def all_located(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0).cast("long")), lambda starts, block: F.concat(starts, F.array(F.element_at(starts, -1) + size(block))))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), located))
+
+    def in_blocks(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda first: F.slice(pairs, first, BLOCK))
+
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda state: state["spans"])).otherwise(start["spans"])
+    return F.when(text.rlike(pattern), _with(_with(pairs, in_blocks), all_located)).otherwise(none)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often `use` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _random_looking(found: Column) -> Column:
-    """The p-value of `found` being ordinary text; null where no encoding fits."""
-    result = F.lit(None).cast("double")
-    for pattern, alphabet in reversed(ENCODINGS):
+    """The p-value of `found` being ordinary text."""
+    result = _p_value(found, ENCODINGS[-1][1])
+    for pattern, alphabet in reversed(ENCODINGS[:-1]):
         result = F.when(found.rlike(pattern), _p_value(found, alphabet)).otherwise(result)
     return result
 
@@ -74,7 +102,10 @@ def _p_value(found: Column, alphabet: str) -> Column:
     # Under ordinary text the distance is about non-central chi-squared; its excess grows with the length.
     excess = length * (size * TEXT_COINCIDENCE - 1 if size * TEXT_COINCIDENCE > 1.5 else 0.6)
     z = (distance - (size + 1) - excess) / F.sqrt(2 * (size + 1) + 4 * excess)
-    return _normal_tail(z)
+    if size > 16:
+        return _normal_tail(z)
+    # Padded numbers and repeated digits are hexadecimal too: the alphabet tells something of even strings only.
+    return F.when(z < 0, _normal_tail(z) * F.pow(F.lit(TEXT_HEX), length)).otherwise(_normal_tail(z))
 
 
 def _normal_tail(z: Column) -> Column:
@@ -113,8 +144,7 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
                      _matches(text, ACCESS_KEY, 1), _matches(text, HEX_RUN, 2))
     scanned = docs.select("doc_id", known.alias("known"), _matches(text, CANDIDATE, 3).alias("others"))
     others = F.filter("others", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    judged = stored(scanned.select("doc_id", "known", F.filter(
-        F.transform(others, lambda s: s.withField("p", _random_looking(s["found"]))), lambda s: s["p"].isNotNull()).alias("others")))
+    judged = stored(scanned.select("doc_id", "known", F.transform(others, lambda s: s.withField("p", _random_looking(s["found"]))).alias("others")))
     limit = _discovery_limit(judged.select(F.explode("others.p").alias("p")), rate)
     found = F.concat(F.transform("known", lambda s: s.withField("p", F.lit(None).cast("double"))), F.filter("others", lambda s: s["p"] <= limit))
     return judged.select("doc_id", F.array_sort(found).alias("secrets"))
