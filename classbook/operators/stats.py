@@ -26,6 +26,32 @@ def teacher_pay_terms(t: Tables) -> DataFrame:
             .select("teacher_id", F.col("best.rate").alias("rate"), F.col("best.last_paid").alias("last_paid")))
 
 
+def payroll_accounts(t: Tables, as_of: dt.date) -> DataFrame:
+    """``teacher_payroll`` with the account that each payment is settled on.
+
+    The account with the latest last_paid counts, then the one with the higher rate, then the newest.
+    """
+    account = F.max(F.struct("last_paid", "rate", "account_id")).alias("account")
+    accounts = (t.billing_accounts.filter(F.col("kind") == "TEACHER_RATE").groupBy(F.col("holder_id").alias("teacher_id")).agg(account)
+                .join(t.users.filter(F.col("role") == "TEACHER").select(F.col("user_id").alias("teacher_id")), "teacher_id", "left_semi"))
+    taken = (t.class_joins.filter(F.col("class_date") <= F.lit(as_of)).select(F.col("user_id").alias("teacher_id"), "session_id", "class_date")
+             .join(accounts, "teacher_id")
+             .filter(F.col("account.last_paid").isNull() | (F.col("class_date") > F.col("account.last_paid")))
+             .groupBy("teacher_id").agg(F.countDistinct("session_id").alias("classes")))
+    classes = F.coalesce("classes", F.lit(0))
+    return (accounts.join(taken, "teacher_id", "left")
+            .select("teacher_id", "account.account_id", "account.last_paid", "account.rate", classes.alias("classes"),
+                    (classes.cast("decimal(10,0)") * F.col("account.rate")).cast("decimal(20,2)").alias("amount")))
+
+
+def teacher_payroll(t: Tables, as_of: dt.date) -> DataFrame:
+    """(teacher_id, last_paid, rate, classes, amount): what each teacher is owed for classes since the last payment.
+
+    Every class that the teacher joined is paid as one hour. The amount is null where no rate is agreed.
+    """
+    return payroll_accounts(t, as_of).drop("account_id")
+
+
 def user_cutoffs(t: Tables, as_of: dt.date) -> DataFrame:
     """(user_id, role, cutoff). Teachers without a pay row get a null cutoff and so count nothing."""
     month_back = F.add_months(F.lit(as_of), -1)

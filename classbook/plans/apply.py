@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from classbook.functions.ids import assign_ids, next_id, session_key
 from classbook.functions.jsonfields import json_flag, json_id, json_string
-from classbook.operators import attendance, billing, booking, integrity, joins, onboarding, timetable
+from classbook.operators import attendance, billing, booking, integrity, joins, onboarding, stats, timetable
 from classbook.plans import config
 from classbook.session import checkpoint_dir, same_path
 from classbook.sources import requests as R
@@ -228,6 +228,18 @@ def apply_top_ups(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
     return decided
 
 
+def apply_payroll(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Settle the payroll: accounts with an amount due get the reporting day as last_paid, all others stay as they are."""
+    _check_target(tables_dir, out_dir)
+    t, day = load_tables(spark, tables_dir), config.as_of(spark)
+    payroll = stats.payroll_accounts(t, day).cache()
+    paid = payroll.filter("amount > 0").select("account_id", F.lit(day).alias("paid_on"))
+    accounts = (t.billing_accounts.join(paid, "account_id", "left").withColumn("last_paid", F.coalesce("paid_on", "last_paid"))
+                .select(*SCHEMAS["billing_accounts"].fieldNames()))
+    write_tables(out_dir, {"billing_accounts": accounts})
+    return payroll.drop("account_id")
+
+
 def apply_support_accounts(spark: SparkSession, tables_dir: str, out_dir: str, now: dt.datetime | None = None
                            ) -> DataFrame:
     """Open two-credit accounts for parents named in one-to-one sign-ups that have none."""

@@ -51,6 +51,16 @@ def join_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attendance.join_delay_quantiles(load_tables(spark, tables_dir))
 
 
+def student_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per starting week, how many students attend in each later week."""
+    return attendance.student_retention(load_tables(spark, tables_dir))
+
+
+def teacher_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each teacher is owed for the classes since their last payment; ``apply_payroll`` settles it."""
+    return stats.teacher_payroll(load_tables(spark, tables_dir), config.as_of(spark))
+
+
 def classes_scheduled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, the distinct visible sessions dated after their cutoff, cancelled ones included."""
     return stats.classes_scheduled(load_tables(spark, tables_dir), config.as_of(spark))
@@ -198,6 +208,12 @@ def slots_due(spark: SparkSession, tables_dir: str) -> DataFrame:
                                config.conf_date(spark, "classbook.termEnd"))
 
 
+def double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teachers and students who are due in several classes at the same time, over the term."""
+    return timetable.double_bookings(load_tables(spark, tables_dir), config.conf_date(spark, "classbook.termStart"),
+                                     config.conf_date(spark, "classbook.termEnd"))
+
+
 def materialize_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily job for one date: the sessions to append. Rerunning after the append yields nothing."""
     return timetable.materialize_sessions(load_tables(spark, tables_dir),

@@ -7,8 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from classbook.operators import attendance, integrity, timetable
-from classbook.plans import apply
+from classbook.operators import attendance, integrity, stats, timetable
+from classbook.plans import apply, config
 from classbook.sources.additions import with_additions
 from classbook.sources.tables import load_tables
 
@@ -94,6 +94,18 @@ def test_onboarding_keeps_usernames_and_roles_clean(spark, source):
     assert rejects.count() == sum(d.filter("not accepted").count() for d in decisions.values())
 
 
+def test_payroll_pays_each_class_once(spark, source):
+    out = _out()
+    due = {r.teacher_id: r for r in apply.apply_payroll(spark, source, out).collect()}
+    assert any(r.amount for r in due.values())
+    old, t = load_tables(spark, source), _merged(spark, source, out, "billing_accounts")
+    again = stats.teacher_payroll(t, config.as_of(spark)).collect()
+    assert len(again) == len(due) and not any(r.amount for r in again)
+    changed = t.billing_accounts.exceptAll(old.billing_accounts)
+    assert changed.count() == sum(bool(r.amount) for r in due.values())
+    assert t.billing_accounts.count() == old.billing_accounts.count()
+
+
 def test_the_written_audit_holds_every_check(spark, source):
     out = _out()
     summary = {(r.check_name, r.table_name): r.findings for r in apply.apply_integrity_audit(spark, source, out).collect()}
