@@ -17,5 +17,5 @@ winners AS (
         AND g.time_s = f.time_s AND g.slot_id < f.slot_id)
 )
 SELECT w.slot_id, w.class_date, w.classroom_id, w.teacher_id, nullif(c.parent_id, 0) AS parent_id, w.time_s,
-       w.slot_id * 8589934592 + datediff('day', DATE '1970-01-01', w.class_date) * 131072 + w.time_s AS session_id
+       (SELECT coalesce(max(session_id), 0) FROM class_sessions) + row_number() OVER (ORDER BY w.slot_id, w.class_date) AS session_id
 FROM winners w LEFT JOIN classrooms c ON c.classroom_id = w.classroom_id

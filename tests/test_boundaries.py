@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from classbook.functions.clock import hms_to_seconds, parse_iso_date
-from classbook.operators import (attendance, availability, billing, booking, joins, onboarding, stats)
+from classbook.operators import (attendance, availability, billing, booking, joins, onboarding, stats, timetable)
 from classbook.sources import requests as R
 
 from school import d, request, tiny_tables, ts, user
@@ -271,3 +271,12 @@ def test_join_window_ignores_the_session_time_zone(spark):
         assert _rows(joins.admit_joins(t), "request_id", "accepted") == [(0, False), (1, True), (2, True), (3, True), (4, False)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_new_sessions_are_numbered_after_the_stored_ones_whatever_the_slot_ids(spark):
+    slots = [((1 << 60) + n, "Maths", None, d("2026-10-05"), 36000 + n, None, 1, 3, True) for n in (1, 2)]
+    t = tiny_tables(spark, timetable=slots, classrooms=[(1, "Room", 5, 2, "GENERAL", None)],
+                    class_sessions=[(1 << 40, 1, None, 3, 5, d("2026-10-04"), 36000)])
+    day = d("2026-10-05")
+    for new in (timetable.materialize_sessions(t, day), timetable.catch_up_sessions(t, day, day)):
+        assert _rows(new, "slot_id", "session_id") == [((1 << 60) + n, (1 << 40) + n) for n in (1, 2)]
