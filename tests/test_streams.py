@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classbook.operators import joins
+from classbook.plans import apply
 from classbook.sources.additions import added_rows
 from classbook.sources.requests import request_records
 from classbook.sources.tables import SCHEMAS, load_tables, table_path
@@ -195,3 +196,14 @@ def test_a_folder_named_by_uri_streams_every_row(spark, tmp_path):
         seen = []
         run_available(table_stream(spark, base, "api_requests"), lambda df, _: seen.append(df.count()), f"{tmp_path}/{len(base)}")
         assert sum(seen) == 7
+
+
+def test_sessions_of_later_days_and_jobs_get_ids_of_their_own(spark, tmp_path):
+    base, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    slots = [((1 << 60) + day, "Maths", day, None, 36000, None, 1, 3, True) for day in range(3)]
+    _small_tables(spark, base, timetable=slots, classrooms=[(1, "Room", 5, 2, "GENERAL", None)],
+                  class_sessions=[(70, 1, None, 3, 5, d("2026-10-01"), 36000)])
+    stream_sessions.keep_sessions_current(spark, base, out, d("2026-10-05"), d("2026-10-06"))
+    apply.apply_daily_sessions(spark, base, out, d("2026-10-07"))
+    rows = added_rows(spark, out, "class_sessions").select("class_date", "session_id").orderBy("class_date").collect()
+    assert [tuple(r) for r in rows] == [(d("2026-10-05"), 71), (d("2026-10-06"), 72), (d("2026-10-07"), 73)]
