@@ -54,3 +54,24 @@ def test_the_audit_reads_each_large_table_once(spark):
     text = plan_text(jobs.integrity_audit(spark, sf_dir("sf0.001")))
     for table in ("class_joins", "cancellations", "billing_accounts", "working_hours"):
         assert len(re.findall(rf"Location: [^\n]*/{table}\.parquet", text)) == 1
+
+
+@pytest.mark.parametrize("name, copies", [
+    ("booking_options", "Generate inline(readers"), ("roster_document", "Generate inline(readers"),
+    ("home_dashboard", "Generate inline(readers"), ("attendance_report", "Generate inline(viewers"),
+    ("student_roster", "BroadcastNestedLoopJoin"), ("teacher_roster", "BroadcastNestedLoopJoin"),
+    ("timetable_view", "BroadcastNestedLoopJoin")])
+def test_rows_are_copied_for_admins_in_the_last_step(spark, name, copies):
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        getattr(jobs, name)(spark, sf_dir("sf0.001")).explain()
+    above, found = [], False
+    for line in buffer.getvalue().splitlines():
+        if not (node := re.search(r"[A-Z]\w+.*", line)):
+            continue
+        above = [(depth, text) for depth, text in above if depth < node.start()]
+        if node[0].startswith(copies) and not found:
+            found = True
+            assert not [text for _, text in above if re.match("Exchange|Sort|HashAggregate|Window", text)]
+        above.append((node.start(), node[0]))
+    assert found
