@@ -201,8 +201,10 @@ def test_a_folder_named_by_uri_streams_every_row(spark, tmp_path):
 def test_sessions_of_later_days_and_jobs_get_ids_of_their_own(spark, tmp_path):
     base, out = str(tmp_path / "tables"), str(tmp_path / "out")
     slots = [((1 << 60) + day, "Maths", day, None, 36000, None, 1, 3, True) for day in range(3)]
-    _small_tables(spark, base, timetable=slots, classrooms=[(1, "Room", 5, 2, "GENERAL", None)],
-                  class_sessions=[(70, 1, None, 3, 5, d("2026-10-01"), 36000)])
+    rows = {"timetable": slots, "classrooms": [(1, "Room", 5, 2, "GENERAL", None)],
+            "class_sessions": [(70, 1, None, 3, 5, d("2026-10-01"), 36000)]}
+    for name, held in rows.items():
+        spark.createDataFrame(held, SCHEMAS[name]).write.parquet(table_path(base, name))
     stream_sessions.keep_sessions_current(spark, base, out, d("2026-10-05"), d("2026-10-06"))
     apply.apply_daily_sessions(spark, base, out, d("2026-10-07"))
     rows = added_rows(spark, out, "class_sessions").select("class_date", "session_id").orderBy("class_date").collect()
