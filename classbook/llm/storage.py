@@ -1,21 +1,5 @@
 """Intermediate tables in the folder that all executors share."""
 
-from __future__ import annotations
+from classbook.session import stored
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-from classbook.session import checkpoint_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Writes the rows to a new folder under ``spark.checkpoint.dir`` and reads them back.
-
-    Later steps then start from these files: a lost executor costs no more than the tasks it ran, and steps that
-    read the rows twice see the same rows.
-    """
-    spark: SparkSession = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -75,3 +75,8 @@ def test_rows_are_copied_for_admins_in_the_last_step(spark, name, copies):
             assert not [text for _, text in above if re.match("Exchange|Sort|HashAggregate|Window", text)]
         above.append((node.start(), node[0]))
     assert found
+
+
+def test_pages_are_built_from_rosters_that_were_found_once(spark):
+    text = plan_text(jobs.roster_document(spark, sf_dir("sf0.001")))
+    assert "Scan parquet" in text and not re.findall(r"/(?:enrollments|timetable|parent_links)\.parquet", text)
